@@ -58,14 +58,18 @@ def ordered_offsets(
     )
 
 
-def ids_by_source_line(batch: DataFrame, start_after: int, id_col: str) -> DataFrame:
+def ids_by_source_line(
+    batch: DataFrame, start_after: int, id_col: str, lines: DataFrame | None = None
+) -> DataFrame:
     """Number rows of a drop batch in input order ``(src_file, src_line)``.
 
     Keys are unique, greater than ``start_after`` and increase with input order;
     missing lines leave gaps. Only per-file line ranges are ordered, one row per
     file, so a file holding a third of all rows costs no more than any other.
+    ``lines``, a cheaper plan holding at least the batch's source lines, may
+    supply the ranges when ``batch`` is the end of a long plan.
     """
-    spans = batch.groupBy("src_file").agg(
+    spans = (lines if lines is not None else batch).groupBy("src_file").agg(
         F.min("src_line").alias("_lo"), F.max("src_line").alias("_hi")
     )
     offsets = ordered_offsets(

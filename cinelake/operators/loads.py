@@ -96,7 +96,9 @@ def upsert_ratings(current: DataFrame, batch: DataFrame) -> DataFrame:
     )
     existing = merged.filter(F.col("rating_id").isNotNull()).select(*RATING_COLUMNS)
     start = max_value(current, "rating_id")
-    new_pairs = ids_by_source_line(merged.filter(F.col("rating_id").isNull()).drop("rating_id"), start, "rating_id")
+    new_pairs = ids_by_source_line(
+        merged.filter(F.col("rating_id").isNull()).drop("rating_id"), start, "rating_id", lines=batch
+    )
     return existing.unionByName(new_pairs.select(*RATING_COLUMNS))
 
 

@@ -229,9 +229,13 @@ def rating_sessions(spark: SparkSession, tables_dir: str, gap: int = 1800) -> Da
     rows = valid_rating_rows(spark, tables_dir).withColumn(
         "_bucket", F.floor(F.col("timestamp") / F.lit(gap))
     )
-    buckets = rows.groupBy("user_id", "_bucket").agg(
+    # One partial aggregate feeds both the session bounds and the distinct movies.
+    per_movie = rows.groupBy("user_id", "_bucket", "movie_id").agg(
         F.min("timestamp").alias("_lo"), F.max("timestamp").alias("_hi"), F.count(F.lit(1)).alias("_n")
     )
+    buckets = per_movie.groupBy("user_id", "_bucket").agg(
+        F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"), F.sum("_n").alias("_n")
+    )
     by_time = Window.partitionBy("user_id").orderBy("_bucket")
     starts = buckets.withColumn(
         "_new", F.coalesce((F.col("_lo") - F.lag("_hi").over(by_time)) > gap, F.lit(True)).cast("int")
@@ -240,8 +244,7 @@ def rating_sessions(spark: SparkSession, tables_dir: str, gap: int = 1800) -> Da
         F.min("_lo").alias("session_start"), F.max("_hi").alias("session_end"), F.sum("_n").alias("n_rows")
     )
     movies = (
-        rows.select("user_id", "_bucket", "movie_id")
-        .distinct()
+        per_movie.select("user_id", "_bucket", "movie_id")
         .join(starts.select("user_id", "_bucket", "_session"), ["user_id", "_bucket"])
         .groupBy("user_id", "_session")
         .agg(F.countDistinct("movie_id").alias("n_movies"))
