@@ -1,6 +1,6 @@
 """Analytical questions over the stored warehouse tables.
 
-The first five answer the project's original questions (best movie, best genre
+The first five are the core catalog questions (best movie, best genre
 strings, most prolific director, rating by release year, best single genres);
 the rest summarize movies, directors, raters, genres and time.
 """
@@ -43,7 +43,7 @@ def _movie_genre_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movies.select("movie_id", F.explode(genre_list(F.col("genres"))).alias("genre"))
 
 
-# ---- the project's four questions and the genre-level fifth -----------------------
+# ---- core questions: best movie, genre strings, director, year, single genres ------
 
 
 def top_rated_movie(spark: SparkSession, tables_dir: str, k: int = 1) -> DataFrame:
