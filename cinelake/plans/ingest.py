@@ -362,3 +362,46 @@ SELECT coalesce(i.movie_id, s.movie_id) AS movie_id,
             ELSE [] END AS changed_fields
 FROM i FULL OUTER JOIN movie_store s ON i.movie_id = s.movie_id
 """
+
+
+# Epoch seconds from this value on (the year 5138) are taken as times sent in milliseconds.
+MILLISECOND_TIME_FROM = 100_000_000_000
+
+
+def incoming_rating_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted incoming rating lines per data-quality rule, zero counts included.
+
+    Rules: rating_missing, rating_out_of_range (outside 0.5 to 5.0),
+    rating_not_half_step (in range but not a multiple of 0.5),
+    time_in_milliseconds, movie_unknown (neither stored nor in the catalog). A line
+    can break several rules. Validation keeps all of these lines, so this report
+    shows what the loads will carry into the warehouse.
+    """
+    rows = valid_rating_rows(spark, tables_dir)
+    known = _known_movies(spark, tables_dir).withColumn("_known", F.lit(True))
+    tagged = rows.join(known, "movie_id", "left")
+    rating = F.col("rating")
+    in_range = rating.between(0.5, 5.0)
+    rules = [
+        ("rating_missing", rating.isNull()),
+        ("rating_out_of_range", ~in_range),
+        ("rating_not_half_step", in_range & ((rating * 2) != F.floor(rating * 2))),
+        ("time_in_milliseconds", F.col("timestamp") >= MILLISECOND_TIME_FROM),
+        ("movie_unknown", F.col("_known").isNull()),
+    ]
+    counts = tagged.agg(*[F.count(F.when(cond, 1)).alias(name) for name, cond in rules])
+    stacked = ", ".join(f"'{name}', {name}" for name, _ in rules)
+    return counts.selectExpr(f"stack({len(rules)}, {stacked}) AS (rule, n_rows)")
+
+
+INCOMING_RATING_ANOMALIES_SQL = f"""
+WITH r AS ({VALID_RATINGS_SQL}),
+k AS (SELECT movie_id FROM movie_store UNION SELECT movie_id FROM ({VALID_MOVIES_SQL})),
+t AS (SELECT r.*, r.movie_id IN (SELECT movie_id FROM k) AS known FROM r)
+SELECT 'rating_missing' AS rule, COUNT(*) FILTER (WHERE rating IS NULL) AS n_rows FROM t
+UNION ALL SELECT 'rating_out_of_range', COUNT(*) FILTER (WHERE NOT (rating BETWEEN 0.5 AND 5.0)) FROM t
+UNION ALL SELECT 'rating_not_half_step',
+       COUNT(*) FILTER (WHERE rating BETWEEN 0.5 AND 5.0 AND rating * 2 <> floor(rating * 2)) FROM t
+UNION ALL SELECT 'time_in_milliseconds', COUNT(*) FILTER (WHERE "timestamp" >= 100000000000) FROM t
+UNION ALL SELECT 'movie_unknown', COUNT(*) FILTER (WHERE NOT known) FROM t
+"""

@@ -21,6 +21,7 @@ CASES = [
     (I.orphan_ratings, I.ORPHAN_RATINGS_SQL),
     (I.repeated_user_ratings, I.REPEATED_USER_RATINGS_SQL),
     (I.movie_change_report, I.MOVIE_CHANGE_REPORT_SQL),
+    (I.incoming_rating_anomalies, I.INCOMING_RATING_ANOMALIES_SQL),
 ]
 
 
