@@ -240,18 +240,15 @@ def rating_sessions(spark: SparkSession, tables_dir: str, gap: int = 1800) -> Da
     starts = buckets.withColumn(
         "_new", F.coalesce((F.col("_lo") - F.lag("_hi").over(by_time)) > gap, F.lit(True)).cast("int")
     ).withColumn("_session", F.sum("_new").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
-    sessions = starts.groupBy("user_id", "_session").agg(
-        F.min("_lo").alias("session_start"), F.max("_hi").alias("session_end"), F.sum("_n").alias("n_rows")
-    )
-    movies = (
-        per_movie.select("user_id", "_bucket", "movie_id")
-        .join(starts.select("user_id", "_bucket", "_session"), ["user_id", "_bucket"])
-        .groupBy("user_id", "_session")
-        .agg(F.countDistinct("movie_id").alias("n_movies"))
-    )
-    return sessions.join(movies, ["user_id", "_session"]).select(
-        "user_id", "session_start", "session_end", "n_rows", "n_movies"
-    )
+    # Both uses of the per-movie aggregate read all its columns, so its shuffle is
+    # planned once and reused.
+    joined = per_movie.join(starts.select("user_id", "_bucket", "_session"), ["user_id", "_bucket"])
+    return joined.groupBy("user_id", "_session").agg(
+        F.min("_lo").alias("session_start"),
+        F.max("_hi").alias("session_end"),
+        F.sum("_n").alias("n_rows"),
+        F.countDistinct("movie_id").alias("n_movies"),
+    ).drop("_session")
 
 
 RATING_SESSIONS_SQL = f"""
