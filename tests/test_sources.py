@@ -80,3 +80,12 @@ def test_local_time_daylight_saving_and_range(spark):
     df = spark.createDataFrame([(1719835200,), (1704110400,), (1500000000000,)], "ts long")
     got = df.select(local_time(F.col("ts"), "Europe/Paris").cast("string").alias("t")).collect()
     assert [r["t"] for r in got] == ["2024-07-01 14:00:00", "2024-01-01 13:00:00", None]
+
+
+def test_command_line_runs_a_job(spark, sf001, tmp_path):
+    from cinelake.__main__ import find_job, main
+
+    assert find_job("avg_rating_by_year").__name__ == "avg_rating_by_year"
+    out = tmp_path / "out"
+    main(["top_genres", sf001, str(out), "--param", "k=3"])
+    assert spark.read.parquet(str(out)).count() == 3
