@@ -26,6 +26,8 @@ PREFIXES = (4, 5, 6, 64)
 #: Training reads at most so many documents of either label, none longer than this.
 SAMPLE_PER_CLASS = 3000
 SAMPLE_CHARS = 10_000
+#: Filters answer at every word, so texts are read in groups of about so many characters.
+CHARS_AT_ONCE = 1_000_000
 #: Scores from here on call a text toxic.
 CUT = 0.7
 
@@ -88,7 +90,15 @@ class ToxicityModel:
         return best, at
 
     def logits(self, texts: Iterable[str | None]) -> np.ndarray:
-        return self.pooled(Words(texts))[0] @ self.out + self.bias
+        found, waiting, size = [np.zeros(0)], [], 0
+        texts = list(texts)
+        for n, text in enumerate(texts, 1):
+            waiting.append(text)
+            size += len(text or "")
+            if size >= CHARS_AT_ONCE or n == len(texts):
+                found.append(self.pooled(Words(waiting))[0] @ self.out + self.bias)
+                waiting, size = [], 0
+        return np.concatenate(found)
 
     def scores(self, logits: np.ndarray) -> np.ndarray:
         """From 0 to 1, with ``CUT`` where the threshold for all languages lies."""
