@@ -21,7 +21,7 @@ from cinelake.session import scratch_path
 LENGTH = 100
 DIGIT = 32
 #: Bytes of text that are worked on at once.
-CHUNK = 4 << 20
+CHUNK = 1 << 19
 
 
 def _loads(data: np.ndarray) -> np.ndarray:
