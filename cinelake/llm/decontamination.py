@@ -51,11 +51,10 @@ def _item_seeds(benchmark: DataFrame) -> DataFrame:
     placed = _with_seeds(benchmark.select(F.col("item_id"), "text"), "item_id").select(
         "item_id", "words", F.posexplode_outer("seeds").alias("n", "seed")
     )
-    # A seed must lie wholly in its item, or in a shorter item at its start.
     at, size = F.expr("int(n % size(words))"), F.size("words")
     return (
         placed.withColumn("at", at)
-        .where((F.col("at") == 0) | (F.col("at") + len(MASKS[0]) <= size))
+        .where(F.col("at") + len(MASKS[0]) <= size)
         .withColumn("begin", F.greatest(F.lit(0), F.least(F.col("at") - 3, size - WINDOW)))
         .select("item_id", "seed", (F.col("at") - F.col("begin")).alias("lead"), F.expr(f"slice(words, begin + 1, {WINDOW})").alias("window"))
     )
@@ -66,7 +65,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A document contains an item if, somewhere, at least ``SIMILARITY`` of the words in a
     window of the item stand in the same places in the document. Null and empty texts
-    contain nothing and are contained in nothing. Rows that repeat an id count together.
+    contain nothing and are contained in nothing, and items of fewer than seven words,
+    which turn up by chance, are not looked for. Rows that repeat an id count together.
     The benchmark is broadcast in blocks of bounded size, one scan of the documents each.
     """
     seeds = _item_seeds(benchmark)

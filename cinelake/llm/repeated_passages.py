@@ -118,12 +118,28 @@ def _sort_out_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _edge_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``string, doc_id, low``: the hash of each 100-byte string that starts within the given runs."""
+
+    def joined(found: list[tuple]) -> pd.DataFrame:
+        strings, ids, starts = zip(*found, strict=True)
+        sizes = [len(x) for x in starts]
+        return pd.DataFrame(
+            {"string": np.concatenate(strings), "doc_id": np.repeat(ids, sizes), "low": np.concatenate(starts)}
+        )
+
     for batch in batches:
+        found, size = [], 0
         for doc_id, text, low, high in zip(batch["doc_id"], batch["text"], batch["low"], batch["high"], strict=True):
             sizes = high - low + 1
             starts = np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
             loads = _loads(np.frombuffer(text.encode(), "uint8"))
-            yield pd.DataFrame({"string": _hash(loads, starts, np.full(len(starts), LENGTH)), "doc_id": doc_id, "low": starts})
+            found.append((_hash(loads, starts, np.full(len(starts), LENGTH)), doc_id, starts))
+            size += len(starts)
+            if size >= CHUNK:
+                yield joined(found)
+                found, size = [], 0
+        if found:
+            yield joined(found)
 
 
 def _later_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
