@@ -16,12 +16,17 @@ def lookup_url(title_clean: Column, base_url: str) -> Column:
     return F.concat(F.lit(base_url), F.lit("?t="), F.url_encode(title_clean))
 
 
-def _body_map(body: Column) -> Column:
-    return F.from_json(body, _BODY_SCHEMA)
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _readable(body: Column) -> Column:
-    return F.try_parse_json(body).isNotNull()
+    """The whole body is one valid JSON value; inside brackets, text after the value is an error."""
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", _STRICT)
+    return F.coalesce(F.size(values) == 1, F.lit(False))
+
+
+def _body_map(body: Column) -> Column:
+    return F.when(_readable(body), F.from_json(body, _BODY_SCHEMA, _STRICT))
 
 
 def lookup_succeeded(status: Column, body: Column) -> Column:

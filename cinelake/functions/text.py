@@ -33,7 +33,7 @@ MISSING_TOKENS = (
 _OUTER_WHITE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
 
 # A plain dollar amount: "$" and digits, commas only as thousands separators.
-_DOLLAR_AMOUNT = r"^\$([0-9]+|[0-9]{1,3}(,[0-9]{3})+)$"
+_DOLLAR_AMOUNT = r"^\$([0-9]+|[0-9]{1,3}(,[0-9]{3})+)\z"
 
 
 def null_if_missing(c: Column) -> Column:

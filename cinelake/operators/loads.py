@@ -64,25 +64,25 @@ def append_ratings(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 def dedupe_ratings(current: DataFrame) -> DataFrame:
     """One row per (user_id, movie_id), NULLs equal: the row with the largest ``rating_id``."""
-    values = ["rating", "timestamp"]
-    picked = F.max_by(F.struct("rating_id", *values), F.col("rating_id")).alias("_last")
-    return (
-        current.groupBy("user_id", "movie_id")
-        .agg(picked)
-        .select(F.col("_last.rating_id").alias("rating_id"), "user_id", "movie_id", "_last.rating", "_last.timestamp")
-    )
+    # Plain columns over a number keep the aggregate hash-based; structs would sort all rows.
+    latest = [F.max_by(name, "rating_id").alias(name) for name in ("rating", "timestamp")]
+    return current.groupBy("user_id", "movie_id").agg(F.max("rating_id").alias("rating_id"), *latest).select(*RATING_COLUMNS)
 
 
-def upsert_ratings(current: DataFrame, batch: DataFrame) -> DataFrame:
+def upsert_ratings(current: DataFrame, batch: DataFrame, movie_ids: DataFrame | None = None) -> DataFrame:
     """One row per (user_id, movie_id) found on either side.
 
     A stored pair is represented by its row with the largest ``rating_id``; when
     the batch holds the pair, rating and timestamp come from its last batch row
     in input order and the stored key stays. New pairs get keys above every
-    stored key. Applying the same batch twice changes nothing.
+    stored key. Applying the same batch twice changes nothing. With ``movie_ids``,
+    ratings of other movies are dropped, after the batch has shrunk to one row per
+    pair: a join on ``movie_id`` before that would leave a hot movie's rows in one task.
     """
     stored = dedupe_ratings(current)
     incoming = last_per_key(batch, ["user_id", "movie_id"], ["rating", "timestamp"])
+    if movie_ids is not None:
+        incoming = admit_ratings(incoming, movie_ids)
     joined = stored.alias("s").join(incoming.alias("b"), ["user_id", "movie_id"], "full_outer")
     in_batch = F.col("b.src_file").isNotNull()
     merged = joined.select(

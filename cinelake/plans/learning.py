@@ -22,7 +22,7 @@ def _rated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- connected components --------------------------------------------------------------
 
 
-def rater_movie_components(spark: SparkSession, tables_dir: str, max_rounds: int = 100) -> DataFrame:
+def rater_movie_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of the rater-movie graph, labelled by their smallest movie id.
 
     Label propagation: every user takes the smallest label of its movies, every
@@ -37,7 +37,8 @@ def rater_movie_components(spark: SparkSession, tables_dir: str, max_rounds: int
     )
     edges = ratings.select("user_id", "movie_id").distinct().checkpoint()
     labels = edges.select("movie_id").distinct().withColumn("label", F.col("movie_id")).checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         user_label = edges.join(labels, "movie_id").groupBy("user_id").agg(F.min("label").alias("label"))
         via_users = edges.join(user_label, "user_id").groupBy("movie_id").agg(F.min("label").alias("via"))
         stepped = labels.join(via_users, "movie_id").select(
@@ -52,8 +53,6 @@ def rater_movie_components(spark: SparkSession, tables_dir: str, max_rounds: int
         )
         changed = jumped.join(labels, ["movie_id", "label"], "left_anti").count()
         labels = jumped
-        if changed == 0:
-            break
     movie_counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_movies"))
     user_counts = (
         edges.join(labels, "movie_id")
@@ -108,7 +107,9 @@ def movie_similarity_pairs(
     scored = (
         products.join(norms.select(F.col("movie_id").alias("a"), F.col("norm").alias("na")), "a")
         .join(norms.select(F.col("movie_id").alias("b"), F.col("norm").alias("nb")), "b")
-        .withColumn("similarity", F.col("dot") / (F.col("na") * F.col("nb")))
+        # Undefined for a movie that was only ever rated 0.
+        .withColumn("similarity", F.try_divide(F.col("dot"), F.col("na") * F.col("nb")))
+        .filter(F.col("similarity").isNotNull())
     )
     both_ways = scored.select(F.col("a").alias("movie_id"), F.col("b").alias("neighbor_id"), "similarity", "n_common").unionByName(
         scored.select(F.col("b").alias("movie_id"), F.col("a").alias("neighbor_id"), "similarity", "n_common")

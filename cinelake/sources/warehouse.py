@@ -18,6 +18,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinelake.sources import files
 
@@ -31,20 +32,17 @@ class Warehouse:
 
     # -- published state ---------------------------------------------------
     def _manifest_names(self) -> list[str]:
-        base = f"{self.root}/{MANIFESTS}"
-        return sorted(
-            name
-            for name in files.list_names(self.spark, base)
-            if name.isdigit() and files.is_committed(self.spark, f"{base}/{name}")
-        )
+        """All manifest numbers taken so far, those of unfinished writes too."""
+        return sorted(name for name in files.list_names(self.spark, f"{self.root}/{MANIFESTS}") if name.isdigit())
+
+    def _committed(self) -> list[str]:
+        folders = [f"{self.root}/{MANIFESTS}/{name}" for name in self._manifest_names()]
+        return [folder for folder in folders if files.is_committed(self.spark, folder)]
 
     def latest(self) -> dict | None:
         """The newest committed manifest: ``{"seq", "run_id", "tables": {name: path}}``."""
-        names = self._manifest_names()
-        if not names:
-            return None
-        text = self.spark.read.text(f"{self.root}/{MANIFESTS}/{names[-1]}").first()[0]
-        return json.loads(text)
+        committed = self._committed()
+        return json.loads(self.spark.read.text(committed[-1]).first()[0]) if committed else None
 
     def table_paths(self) -> dict[str, str]:
         manifest = self.latest()
@@ -57,8 +55,12 @@ class Warehouse:
         return self.spark.read.parquet(paths[name])
 
     def published_run(self, run_id: str) -> bool:
-        manifest = self.latest()
-        return bool(manifest and manifest.get("run_id") == run_id)
+        """Whether the run has published, however many runs have done so since."""
+        committed = self._committed()
+        if not committed:
+            return False
+        published = self.spark.read.text(committed).select(F.get_json_object("value", "$.run_id").alias("run_id"))
+        return not published.where(F.col("run_id") == run_id).isEmpty()
 
     def publish(self, run_id: str, tables: dict[str, str]) -> dict:
         """Make ``tables`` (name to folder) the current state, all at once.
@@ -68,7 +70,7 @@ class Warehouse:
         """
         current = self.latest()
         merged = {**(current["tables"] if current else {}), **tables}
-        seq = (current["seq"] + 1) if current else 1
+        seq = max(map(int, self._manifest_names()), default=0) + 1
         manifest = {"seq": seq, "run_id": run_id, "tables": merged}
         line = self.spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "value string")
         line.coalesce(1).write.mode("errorifexists").text(f"{self.root}/{MANIFESTS}/{seq:012d}")
