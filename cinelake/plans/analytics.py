@@ -7,7 +7,9 @@ the rest summarize movies, directors, raters, genres and time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -21,6 +23,7 @@ from cinelake.operators.aggregates import (
     top_k_per_group,
 )
 from cinelake.plans.common import clean_title_sql, genre_list_sql, table
+from cinelake.sources.warehouse import Warehouse
 
 
 def _movies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,6 +135,26 @@ LIMIT 5
 """
 
 
+def core_answers(spark: SparkSession, tables_dir: str | Warehouse) -> DataFrame:
+    """The answers to the five core questions in one table, ranked from 1 within each question."""
+
+    def ranked(question: str, rows: DataFrame, answer: str, value: str, *order: Column) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("question").orderBy(*order, F.asc_nulls_first(answer)))
+        return rows.withColumn("question", F.lit(question)).select(
+            "question", rank.alias("rank"), F.col(answer).cast("string").alias("answer"), F.col(value).cast("double").alias("value")
+        )
+
+    best, most = F.desc_nulls_last("avg_rating"), F.desc("movie_count")
+    answers = [
+        ranked("top_rated_movie", top_rated_movie(spark, tables_dir), "title", "avg_rating", best),
+        ranked("top_genre_combinations", top_genre_combinations(spark, tables_dir), "genre", "avg_rating", best),
+        ranked("most_prolific_director", most_prolific_director(spark, tables_dir), "director", "movie_count", most),
+        ranked("avg_rating_by_year", avg_rating_by_year(spark, tables_dir), "year", "avg_rating"),
+        ranked("top_genres", top_genres(spark, tables_dir), "genre", "avg_rating", best),
+    ]
+    return reduce(DataFrame.unionByName, answers)
+
+
 # ---- movie, director and genre summaries -------------------------------------------
 
 

@@ -7,10 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from cinelake.functions.text import MISSING_TOKENS
 from cinelake.operators import validate
 from cinelake.operators.enrich import with_title_clean
-from cinelake.sources.tables import read_table
+from cinelake.sources.schemas import TABLES
+from cinelake.sources.tables import check_schema, read_table
+from cinelake.sources.warehouse import STORED_TABLES, Warehouse
 
 
-def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def table(spark: SparkSession, tables_dir: str | Warehouse, name: str) -> DataFrame:
+    """The named table of a tables folder, or of the newest state that a warehouse has published."""
+    if isinstance(tables_dir, Warehouse):
+        published = next(ours for ours, stored in STORED_TABLES.items() if stored == name)
+        return check_schema(tables_dir.table(published), TABLES[name], published)
     return read_table(spark, tables_dir, name)
 
 

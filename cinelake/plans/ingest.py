@@ -402,3 +402,137 @@ UNION ALL SELECT 'rating_not_half_step',
 UNION ALL SELECT 'time_in_milliseconds', COUNT(*) FILTER (WHERE "timestamp" >= 100000000000) FROM t
 UNION ALL SELECT 'movie_unknown', COUNT(*) FILTER (WHERE NOT known) FROM t
 """
+
+
+def rater_retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of first rating, the raters who are active again so many months later.
+
+    Each rater's ratings shrink to the set of their active months before anything is
+    shuffled. Months without an active rater have no row.
+    """
+    active = valid_rating_rows(spark, tables_dir).select("user_id", epoch_month(F.col("timestamp")).alias("month"))
+    raters = active.where("month is not null").groupBy("user_id").agg(
+        F.min("month").alias("cohort_month"), F.collect_set("month").alias("months")
+    )
+    number = lambda month: F.year(month) * 12 + F.month(month)
+    since = (number(F.col("month")) - number(F.col("cohort_month"))).alias("months_since")
+    counted = (
+        raters.select("cohort_month", F.explode("months").alias("month"))
+        .groupBy("cohort_month", since)
+        .agg(F.count("*").alias("n_users"))
+    )
+    size = F.max("n_users").over(Window.partitionBy("cohort_month"))  # all are active in their first month
+    return counted.withColumn("cohort_size", size).withColumn("retention", F.col("n_users") / F.col("cohort_size"))
+
+
+RATER_RETENTION_BY_COHORT_SQL = f"""
+WITH active AS (
+    SELECT DISTINCT user_id, CAST(date_trunc('month', make_timestamp("timestamp" * 1000000)) AS DATE) AS month
+    FROM ({VALID_RATINGS_SQL}) WHERE {_IN_DATE_RANGE}
+),
+raters AS (SELECT user_id, MIN(month) AS cohort_month FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM raters GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+       COUNT(*) AS n_users, cohort_size, COUNT(*) / cohort_size AS retention
+FROM active JOIN raters USING (user_id) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, months_since, cohort_size
+"""
+
+
+def movie_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each movie's title and genres, with the source lines that start and replace it.
+
+    Unchanged lines are dropped within each file first, so that a movie delivered very
+    often leaves only its changes, and one line per file, to be ordered together.
+    """
+    text = F.struct("title", "genres")
+
+    def changes(lines: DataFrame, *keys: str) -> DataFrame:
+        before = F.lag(text).over(Window.partitionBy(*keys).orderBy("src_file", "src_line"))
+        return lines.withColumn("_same", before.eqNullSafe(text)).where("not _same").drop("_same")
+
+    versions = changes(changes(valid_movie_rows(spark, tables_dir), "movie_id", "src_file"), "movie_id")
+    order = Window.partitionBy("movie_id").orderBy("src_file", "src_line")
+    return versions.select(
+        "movie_id",
+        F.row_number().over(order).alias("version"),
+        "title",
+        "genres",
+        "year",
+        F.col("src_file").alias("from_file"),
+        F.col("src_line").alias("from_line"),
+        F.lead("src_file").over(order).alias("to_file"),
+        F.lead("src_line").over(order).alias("to_line"),
+    )
+
+
+MOVIE_VERSION_HISTORY_SQL = f"""
+WITH marked AS (
+    SELECT *, row_number() OVER w AS n, lag(title) OVER w AS old_title, lag(genres) OVER w AS old_genres
+    FROM ({VALID_MOVIES_SQL}) WINDOW w AS (PARTITION BY movie_id ORDER BY src_file, src_line)
+)
+SELECT movie_id, row_number() OVER v AS version, title, genres, year, src_file AS from_file, src_line AS from_line,
+       lead(src_file) OVER v AS to_file, lead(src_line) OVER v AS to_line
+FROM marked WHERE n = 1 OR title IS DISTINCT FROM old_title OR genres IS DISTINCT FROM old_genres
+WINDOW v AS (PARTITION BY movie_id ORDER BY src_file, src_line)
+"""
+
+
+def load_audit_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every delivered line of each drop file, so that a load can be shown to lose none.
+
+    A line is rejected, an orphan, superseded by a later line of its movie or of its rater
+    and movie, or current.
+    """
+    known = _known_movies(spark, tables_dir)
+    movies, ratings = valid_movie_rows(spark, tables_dir), valid_rating_rows(spark, tables_dir)
+    orphans = drop_known(ratings.groupBy("src_file", "movie_id").agg(F.count("*").alias("n")), known)
+    current = last_per_key(ratings, ["user_id", "movie_id"], []).join(known, "movie_id", "left_semi")
+
+    def audit(source: str, drop: DataFrame, checked: DataFrame, latest: DataFrame) -> DataFrame:
+        delivered = drop.groupBy("src_file").agg(F.count("*").alias("n_delivered"))
+        lines = checked.groupBy("src_file").agg(
+            F.count("*").alias("n_lines"), F.count_if(F.col("reason").isNotNull()).alias("n_rejected")
+        )
+        kept = latest.groupBy("src_file").agg(F.count("*").alias("n_current"))
+        return delivered.join(lines, "src_file").join(kept, "src_file", "left").withColumn("source", F.lit(source))
+
+    movie_drop, rating_drop = table(spark, tables_dir, "movie_catalog"), table(spark, tables_dir, "rating_events")
+    movie_files = audit("movies", movie_drop, validate.check_movies(movie_drop), last_per_key(movies, ["movie_id"], []))
+    rating_files = audit("ratings", rating_drop, validate.check_ratings(rating_drop), current)
+    files = movie_files.withColumn("n_orphans", F.lit(0).cast("long")).unionByName(
+        rating_files.join(orphans.groupBy("src_file").agg(F.sum("n").alias("n_orphans")), "src_file", "left")
+    )
+    filled = files.fillna(0, ["n_orphans", "n_current"])
+    return filled.select(
+        "source", "src_file", "n_delivered", "n_lines", "n_rejected", "n_orphans",
+        F.expr("n_lines - n_rejected - n_orphans - n_current").alias("n_superseded"),
+        "n_current",
+    )
+
+
+LOAD_AUDIT_BY_FILE_SQL = f"""
+WITH movies AS (
+    SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY src_file DESC, src_line DESC) AS n FROM ({VALID_MOVIES_SQL})
+),
+ratings AS (
+    SELECT *, movie_id NOT IN (SELECT movie_id FROM movie_store) AND movie_id NOT IN (SELECT movie_id FROM movies) AS orphan,
+           row_number() OVER (PARTITION BY user_id, movie_id ORDER BY src_file DESC, src_line DESC) AS n
+    FROM ({VALID_RATINGS_SQL})
+),
+delivered AS (
+    SELECT 'movies' AS source, src_file, COUNT(*) AS n_delivered, COUNT(DISTINCT src_line) AS n_lines
+    FROM movie_catalog GROUP BY src_file
+    UNION ALL
+    SELECT 'ratings', src_file, COUNT(*), COUNT(DISTINCT src_line) FROM rating_events GROUP BY src_file
+),
+valid AS (
+    SELECT 'movies' AS source, src_file, FALSE AS orphan, n FROM movies
+    UNION ALL SELECT 'ratings', src_file, orphan, n FROM ratings
+)
+SELECT source, src_file, n_delivered, n_lines, n_lines - COUNT(n) AS n_rejected,
+       COUNT(n) FILTER (orphan) AS n_orphans, COUNT(n) FILTER (NOT orphan AND n > 1) AS n_superseded,
+       COUNT(n) FILTER (NOT orphan AND n = 1) AS n_current
+FROM delivered LEFT JOIN valid USING (source, src_file)
+GROUP BY source, src_file, n_delivered, n_lines
+"""

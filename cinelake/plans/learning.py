@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.operators.aggregates import top_k_per_group
+from cinelake.operators.ids import dense_ids
 from cinelake.operators.loads import dedupe_ratings
 from cinelake.plans.common import table
 from cinelake.session import checkpoint_dir
@@ -167,6 +168,21 @@ def _fit_biases(train: DataFrame, reg: float = 5.0):
     return mu, movie_bias, user_bias
 
 
+def _numbered(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``user_id, user`` and ``movie_id, item``: small numbers for ids, as the factor model takes 32 bits only."""
+    users = dense_ids(pairs.select("user_id").distinct(), ["user_id"], 0, "user")
+    items = dense_ids(pairs.select("movie_id").distinct(), ["movie_id"], 0, "item")
+    return (
+        users.select("user_id", F.col("user").cast("int")).checkpoint(),
+        items.select("movie_id", F.col("item").cast("int")).checkpoint(),
+    )
+
+
+def _factor_blocks(n_ratings: int) -> int:
+    """Blocks for the factor model, so that none holds much more than two million ratings."""
+    return max(10, -(-n_ratings // 2_000_000))
+
+
 def _fit_factors(train: DataFrame, mu: float, movie_bias: DataFrame, user_bias: DataFrame, rank: int, seed: int):
     """ALS on what the biases leave unexplained."""
     from pyspark.ml.recommendation import ALS
@@ -175,12 +191,15 @@ def _fit_factors(train: DataFrame, mu: float, movie_bias: DataFrame, user_bias:
         train.join(movie_bias, "movie_id")
         .join(user_bias, "user_id")
         .select(
-            F.col("user_id").cast("int").alias("user"),
-            F.col("movie_id").cast("int").alias("item"),
+            "user",
+            "item",
             (F.col("rating") - F.lit(mu) - F.col("b_m") - F.col("b_u")).cast("float").alias("residual"),
         )
     )
+    blocks = _factor_blocks(train.count())
     als = ALS(
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         rank=rank,
         maxIter=10,
         regParam=0.5,
@@ -195,8 +214,7 @@ def _fit_factors(train: DataFrame, mu: float, movie_bias: DataFrame, user_bias:
 
 
 def _predict(pairs: DataFrame, mu: float, movie_bias: DataFrame, user_bias: DataFrame, model) -> DataFrame:
-    keyed = pairs.withColumn("user", F.col("user_id").cast("int")).withColumn("item", F.col("movie_id").cast("int"))
-    factored = model.transform(keyed) if model is not None else keyed.withColumn("prediction", F.lit(None))
+    factored = model.transform(pairs.fillna(0, ["user", "item"]))  # 0 is nobody's number: no factors
     score = (
         F.lit(mu)
         + F.coalesce(F.col("b_m"), F.lit(0.0))
@@ -219,6 +237,9 @@ def predict_ratings(spark: SparkSession, tables_dir: str, rank: int = 8, seed: i
     checkpoint_dir(spark)
     train, holdout = _holdout_split(_rated_pairs(spark, tables_dir))
     train = train.checkpoint()
+    users, items = _numbered(train)
+    train = train.join(users, "user_id").join(items, "movie_id").checkpoint()
+    holdout = holdout.join(users, "user_id", "left").join(items, "movie_id", "left")
     mu, movie_bias, user_bias = _fit_biases(train)
     model = _fit_factors(train, mu, movie_bias, user_bias, rank, seed)
     scored = _predict(holdout, mu, movie_bias, user_bias, model)
@@ -237,13 +258,18 @@ def recommend_movies_for_users(spark: SparkSession, tables_dir: str, k: int = 10
 
     checkpoint_dir(spark)
     pairs = _rated_pairs(spark, tables_dir).checkpoint()
+    users, items = _numbered(pairs)
     mu = pairs.agg(F.avg("rating")).first()[0]
-    centered = pairs.select(
-        F.col("user_id").cast("int").alias("user"),
-        F.col("movie_id").cast("int").alias("item"),
+    centered = pairs.join(users, "user_id").join(items, "movie_id").select(
+        "user",
+        "item",
         (F.col("rating") - F.lit(mu)).cast("float").alias("residual"),
     )
-    als = ALS(rank=rank, maxIter=10, regParam=0.5, userCol="user", itemCol="item", ratingCol="residual", seed=seed)
+    blocks = _factor_blocks(pairs.count())
+    als = ALS(
+        rank=rank, maxIter=10, regParam=0.5, userCol="user", itemCol="item", ratingCol="residual", seed=seed,
+        numUserBlocks=blocks, numItemBlocks=blocks,
+    )
     model = als.fit(centered)
     rated = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("_rated"))
     typical = int(rated.agg(F.percentile_approx("_rated", 0.99)).first()[0] or 0)
@@ -251,12 +277,12 @@ def recommend_movies_for_users(spark: SparkSession, tables_dir: str, k: int = 10
     heavy = rated.filter(F.col("_rated") > typical)
     heaviest = heavy.agg(F.max("_rated")).first()[0]
     if heaviest is not None:
-        heavy_users = heavy.select(F.col("user_id").cast("int").alias("user"))
+        heavy_users = heavy.join(users, "user_id").select("user")
         heavy_recs = model.recommendForUserSubset(heavy_users, k + int(heaviest))
         wide = wide.join(heavy_users, "user", "left_anti").unionByName(heavy_recs)
-    candidates = wide.select(F.col("user").cast("long").alias("user_id"), F.explode("recommendations").alias("rec")).select(
-        "user_id", F.col("rec.item").cast("long").alias("movie_id"), (F.lit(mu) + F.col("rec.rating")).alias("score")
-    )
+    named = wide.join(users, "user").select("user_id", F.explode("recommendations").alias("rec"))
+    candidates = named.select("user_id", F.col("rec.item").alias("item"), (F.lit(mu) + F.col("rec.rating")).alias("score"))
+    candidates = candidates.join(items, "item").drop("item")
     unrated = candidates.join(pairs.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti").join(
         table(spark, tables_dir, "movie_store").select("movie_id"), "movie_id", "left_semi"
     )

@@ -24,6 +24,15 @@ from cinelake.sources import files
 
 MANIFESTS = "_manifests"
 
+# Warehouse table names and the table of a tables folder that each one continues.
+STORED_TABLES = {
+    "movies": "movie_store",
+    "ratings": "rating_store",
+    "genres": "genre_store",
+    "movie_genres": "movie_genre_store",
+    "lookup_cache": "lookup_cache",
+}
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
@@ -54,6 +63,16 @@ class Warehouse:
             raise KeyError(f"table {name} is not published in {self.root}")
         return self.spark.read.parquet(paths[name])
 
+    def create_views(self, prefix: str = "") -> list[str]:
+        """Make every published table a temporary view that SQL can name; returns the names.
+
+        The views keep showing this state after later publishes, until they are made anew.
+        """
+        paths = self.table_paths()
+        for name, path in paths.items():
+            self.spark.read.parquet(path).createOrReplaceTempView(prefix + name)
+        return [prefix + name for name in paths]
+
     def published_run(self, run_id: str) -> bool:
         """Whether the run has published, however many runs have done so since."""
         committed = self._committed()

@@ -125,3 +125,18 @@ def test_recommendations_exclude_rated_movies(spark, sf001):
     rated = spark.read.parquet(f"{sf001}/rating_store.parquet").select("user_id", "movie_id")
     assert recs.join(rated, ["user_id", "movie_id"], "left_semi").count() == 0
     assert recs.groupBy("user_id").count().filter(F.col("count") > 5).count() == 0
+
+
+def test_rating_models_take_64_bit_ids(spark, tmp_path):
+    big = 1 << 40
+    rows = [(n, big + n % 7, big + n % 5, 1.0 + n % 5, n) for n in range(35)]
+    ratings = spark.createDataFrame(rows, "rating_id long, user_id long, movie_id long, rating double, timestamp long")
+    ratings.where("rating_id < 30").selectExpr("rating_id", "user_id", "movie_id", "float(rating) as rating", "timestamp").write.parquet(
+        str(tmp_path / "rating_store.parquet")
+    )
+    spark.range(big, big + 6).selectExpr(
+        "id as movie_id", "'T' as title", "'' as genres", "'' as director", "'' as plot", "'' as box_office", "2000 as year"
+    ).write.parquet(str(tmp_path / "movie_store.parquet"))
+    recommended = M.recommend_movies_for_users(spark, str(tmp_path), k=2).collect()
+    assert recommended and all(row.user_id >= big and row.movie_id >= big for row in recommended)
+    assert all(row.user_id >= big for row in M.predict_ratings(spark, str(tmp_path)).collect())

@@ -22,6 +22,9 @@ CASES = [
     (I.repeated_user_ratings, I.REPEATED_USER_RATINGS_SQL),
     (I.movie_change_report, I.MOVIE_CHANGE_REPORT_SQL),
     (I.incoming_rating_anomalies, I.INCOMING_RATING_ANOMALIES_SQL),
+    (I.rater_retention_by_cohort, I.RATER_RETENTION_BY_COHORT_SQL),
+    (I.movie_version_history, I.MOVIE_VERSION_HISTORY_SQL),
+    (I.load_audit_by_file, I.LOAD_AUDIT_BY_FILE_SQL),
 ]
 
 
