@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cinelake.operators.loads import admit_ratings, known_movie_ids
 from cinelake.plans import loads as L
+from cinelake.plans.common import table, valid_movie_rows, valid_rating_rows
 from tests.oracle import assert_same, duck, duck_rows, spark_rows
 
 CASES = [
@@ -43,9 +45,9 @@ def test_append_ratings_keys_follow_input_order(spark, odd):
     added = out.filter(F.col("rating_id") > top)
     assert added.count() == _admitted_count(con)
     # Keys increase with (src_file, src_line): rebuild the order from the admitted rows.
-    from cinelake.plans.loads import _admitted_ratings
-
-    ordered = [r[0] for r in _admitted_ratings(spark, odd).orderBy("src_file", "src_line").select("user_id").collect()]
+    known = known_movie_ids(table(spark, odd, "movie_store"), valid_movie_rows(spark, odd))
+    admitted = admit_ratings(valid_rating_rows(spark, odd), known)
+    ordered = [r[0] for r in admitted.orderBy("src_file", "src_line").select("user_id").collect()]
     by_key = [r[0] for r in added.orderBy("rating_id").select("user_id").collect()]
     assert ordered == by_key
 
