@@ -1,13 +1,14 @@
 """Removal of runs of lines that repeat across documents.
 
-A rolling hash over the hashes of neighbouring lines decides where chunks of lines end, so
-that a passage is cut alike wherever it stands. Chunks of several lines that occurred
+A hash rolls over every text, two lines at a time, so that a repeated passage of two or more
+lines is found wherever it stands and whatever surrounds it. Pairs of lines that occurred
 before, in order of ``doc_id`` and position, are removed once their text is known to match.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pandas as pd
 import xxhash
@@ -16,25 +17,20 @@ from pyspark.sql import functions as F
 
 from cinelake.session import scratch_path
 
-#: One of so many pairs of neighbouring lines ends a chunk.
-CHUNK_LINES = 4
+
+def line_pairs(lines: list[str]) -> list[tuple[int, int]]:
+    """Where each pair of neighbouring lines begins and ends; empty lines between the two belong to it."""
+    return [(a, b + 1) for a, b in pairwise(n for n, line in enumerate(lines) if line)]
 
 
 def chunks(text: str | None) -> list[str]:
-    """The text in chunks of whole lines; joined by line feeds they give the text again."""
-    found: list[list[str]] = [[]]
-    rolling = 0
-    for line in (text or "").split("\n"):
-        found[-1].append(line)
-        hashed = xxhash.xxh32_intdigest(line.encode())
-        rolling = (rolling << 16 ^ hashed) & 0xFFFFFFFF  # older lines are shifted out
-        if xxhash.xxh32_intdigest(rolling.to_bytes(4, "little")) % CHUNK_LINES == 0:
-            found.append([])
-    return ["\n".join(lines) for lines in found if lines]
+    """The text of every pair of neighbouring lines, in order; neighbours share a line."""
+    lines = (text or "").split("\n")
+    return ["\n".join(lines[begin:end]) for begin, end in line_pairs(lines)]
 
 
 def _places(docs: DataFrame) -> DataFrame:
-    """``doc_id, chunk, hash`` of every chunk of several lines."""
+    """``doc_id, chunk, hash`` of every pair of lines."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -42,7 +38,6 @@ def _places(docs: DataFrame) -> DataFrame:
                 (doc_id, n, xxhash.xxh64_intdigest(chunk.encode()) - (1 << 63))
                 for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)
                 for n, chunk in enumerate(chunks(text))
-                if "\n" in chunk.strip("\n")
             ]
             yield pd.DataFrame(rows, columns=["doc_id", "chunk", "hash"]).astype({"hash": "int64"})
 
@@ -50,12 +45,12 @@ def _places(docs: DataFrame) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with the repeated chunks cut from ``text``, and ``removed_chunks``.
+    """``docs`` with the repeated runs of lines cut from ``text``, and their number as ``removed_chunks``.
 
-    The first occurrence of a chunk stays, also within one document. Single lines never
-    go, however often they repeat. Null texts stay null, a text of repeated chunks alone
-    becomes empty, and no row is dropped. Rows without an id stay as they are; rows that
-    share an id are taken for one document.
+    A line goes if it and a neighbour stood together before, in an earlier document or
+    further up in the same one. Single lines never go, however often they repeat. Null
+    texts stay null, a text of repeated lines alone becomes empty, and no row is dropped.
+    Rows without an id stay as they are; rows that share an id are taken for one document.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "line-chunks")
@@ -77,7 +72,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
         .select("first.hash", pick("text", "first.chunk").alias("original"))
         .select(F.inline(F.arrays_zip("hash", "original")))
     )
-    later = places.join(repeated, "hash").where("struct(doc_id, chunk) > first").select("doc_id", "chunk", "hash")
+    # A pair that shares a line with the first of its kind is part of that one.
+    later = places.join(repeated, "hash").where("doc_id > first.doc_id or chunk > first.chunk + 1").select("doc_id", "chunk", "hash")
     cuts = (
         later.join(originals, "hash")
         .groupBy(F.col("doc_id").alias("_cut_id"))
@@ -91,10 +87,14 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
             if some is None or whole is None:
                 rows.append((whole, 0))
                 continue
-            known = dict(zip(some, same, strict=True))
-            own = chunks(whole)
-            kept = [chunk for n, chunk in enumerate(own) if known.get(n) != chunk]
-            rows.append(("\n".join(kept), len(own) - len(kept)))
+            lines = whole.split("\n")
+            places, gone = line_pairs(lines), bytearray(len(lines))
+            for n, original in zip(some, same, strict=True):
+                begin, end = places[n] if n < len(places) else (0, 0)
+                if "\n".join(lines[begin:end]) == original:
+                    gone[begin:end] = b"\1" * (end - begin)
+            kept = [line for line, out in zip(lines, gone, strict=True) if not out]
+            rows.append(("\n".join(kept), sum(a < b for a, b in pairwise(b"\0" + gone))))
         return pd.DataFrame(rows, columns=["text", "removed"])
 
     joined = docs.join(cuts, docs["doc_id"] == cuts["_cut_id"], "left")
@@ -103,6 +103,6 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's text without the chunks of lines that occurred before."""
+    """Every document's text without the runs of lines that occurred before."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     return without_repeated_lines(docs.select("doc_id", "text"))

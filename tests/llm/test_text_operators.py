@@ -16,6 +16,7 @@ from cinelake.llm import line_dedup, packing, quality_rules, repeated_passages,
 from cinelake.llm.components import smallest_reachable
 from cinelake.llm.range_coder import compress, expand
 from cinelake.llm.tokens import TextEncoder, default_tokenizer
+from tests.llm.conftest import sentence
 
 ODD_TEXTS = ["", " ", "a  b", "a   b \n\n c", " \n x", "\tfoo\tbar", "don't  'll <|endoftext|> x", "é\n\n\nfoo\r\nbaz ", "12 3a4 ##  \n", "a\x1c b ½²"]
 
@@ -120,19 +121,38 @@ def test_a_long_chain_is_one_component(spark):
 
 def test_only_later_runs_of_lines_go(odd_docs, no_docs):
     found = line_dedup.without_repeated_lines(odd_docs).collect()
-    seen, expected = set(), {}
+    seen, expected = {}, {}
     for doc in sorted({(r["doc_id"], r["text"]) for r in odd_docs.collect() if r["doc_id"] is not None and r["text"] is not None}):
-        kept = []
-        for chunk in line_dedup.chunks(doc[1]):
-            if "\n" not in chunk.strip("\n") or chunk not in seen:
-                kept.append(chunk)
-            seen.add(chunk)
-        expected[doc[0]] = "\n".join(kept)
+        lines, gone = doc[1].split("\n"), set()
+        full = [n for n, line in enumerate(lines) if line]
+        for n, (a, b) in enumerate(zip(full, full[1:], strict=False)):
+            first = seen.setdefault(tuple(lines[a : b + 1]), (doc[0], n))
+            if first[0] != doc[0] or first[1] + 1 < n:
+                gone |= set(range(a, b + 1))
+        expected[doc[0]] = "\n".join(line for n, line in enumerate(lines) if n not in gone)
     assert len(found) == odd_docs.count() and sum(r["removed_chunks"] for r in found) > 0
     assert all(r["text"] == expected[r["doc_id"]] for r in found if r["doc_id"] in expected)
     assert line_dedup.without_repeated_lines(no_docs).count() == 0
 
 
+def test_short_passages_go_from_otherwise_different_texts(spark):
+    r = random.Random(7)
+    own = iter([sentence(r, 9) for _ in range(200)])
+    rows, expected = [], {}
+    for size in range(2, 6):
+        for _ in range(5):
+            passage = [next(own) for _ in range(size)]
+            before, after = next(own), next(own)
+            rows.append((len(rows), "\n".join([next(own), *passage, next(own)])))
+            expected[len(rows)] = (f"{before}\n{after}", 1)
+            rows.append((len(rows), "\n".join([before, *passage, after])))
+    twice = ["a b", "a b"]  # stays: the first two of the four
+    rows.append((len(rows), "\n".join(twice + twice)))
+    expected[len(rows) - 1] = ("\n".join(twice), 1)
+    found = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x["doc_id"]: (x["text"], x["removed_chunks"]) for x in found} == {i: (text, 0) for i, text in rows} | expected
+
+
 def test_repeated_passages_match_every_string_compared(odd_docs, no_docs):
     seen, expected = set(), {}
     for doc_id, text in sorted({(r["doc_id"], r["text"] or "") for r in odd_docs.collect() if r["doc_id"] is not None}):
