@@ -1,8 +1,9 @@
 """Documents that contain benchmark passages, found by spaced seeds.
 
-A seed hashes five words out of seven; the masks skip different positions, so a passage
-with some words exchanged still shares seeds with its source. Each shared seed is then
-checked word by word over a window of the benchmark item.
+A seed hashes five words out of up to seven. The masks skip different positions, chosen so
+that every window that is similar enough shares a seed with its source, whichever words were
+exchanged. Around each shared seed, all windows of the benchmark item that contain it are
+then compared word by word.
 """
 
 from __future__ import annotations
@@ -13,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Words that a seed reads (1) and ignores (0).
-MASKS = ("1101011", "1011101")
-#: Words of an item that are compared around a seed, all of them in shorter items.
+MASKS = ("11111", "1111001", "1110101", "1101101")
+#: Words of an item that are compared at once, all of them in shorter items.
 WINDOW = 13
 SIMILARITY = 0.8
-#: Seeds broadcast at once, each with its window: under 100 MB.
-SEEDS_PER_BLOCK = 200_000
+#: Items of fewer words are not looked for.
+SHORTEST = 7
+#: Seeds broadcast at once, each with the words around it: under 100 MB.
+SEEDS_PER_BLOCK = 100_000
 
 
 def _seeds(hashes: str) -> str:
@@ -47,16 +50,21 @@ def _with_seeds(texts: DataFrame, key: str) -> DataFrame:
 
 
 def _item_seeds(benchmark: DataFrame) -> DataFrame:
-    """Each seed of an item with the window around it and the seed's place in that window."""
+    """Each seed of an item with the words of all windows that contain it, and its place in those."""
     placed = _with_seeds(benchmark.select(F.col("item_id"), "text"), "item_id").select(
         "item_id", "words", F.posexplode_outer("seeds").alias("n", "seed")
     )
-    at, size = F.expr("int(n % size(words))"), F.size("words")
+    size, spans = F.size("words"), F.array(*(F.lit(len(mask)) for mask in MASKS))
     return (
-        placed.withColumn("at", at)
-        .where(F.col("at") + len(MASKS[0]) <= size)
-        .withColumn("begin", F.greatest(F.lit(0), F.least(F.col("at") - 3, size - WINDOW)))
-        .select("item_id", "seed", (F.col("at") - F.col("begin")).alias("lead"), F.expr(f"slice(words, begin + 1, {WINDOW})").alias("window"))
+        placed.where(size >= SHORTEST)
+        .withColumn("at", F.expr("int(n % size(words))"))
+        .withColumn("end", F.col("at") + F.get(spans, F.expr("int(n div size(words))")))
+        .where(F.col("end") <= size)
+        .withColumn("begin", F.greatest(F.lit(0), F.col("end") - WINDOW))
+        .select(
+            "item_id", "seed", (F.col("at") - F.col("begin")).alias("lead"),
+            F.expr(f"slice(words, begin + 1, at + {WINDOW} - begin)").alias("around"),
+        )
     )
 
 
@@ -64,7 +72,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, similarity, matching_seeds`` for each item that a document contains.
 
     A document contains an item if, somewhere, at least ``SIMILARITY`` of the words in a
-    window of the item stand in the same places in the document. Null and empty texts
+    window of the item stand in the same places in the document; ``similarity`` is that of
+    the best window. Null and empty texts
     contain nothing and are contained in nothing, and items of fewer than seven words,
     which turn up by chance, are not looked for. Rows that repeat an id count together.
     The benchmark is broadcast in blocks of bounded size, one scan of the documents each.
@@ -78,14 +87,17 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def search(block: int) -> DataFrame:
         own = seeds.where(F.pmod(F.xxhash64("seed"), F.lit(blocks)) == block)
         begin = F.expr("int(n % size) - lead").alias("begin")
-        return placed.join(F.broadcast(own), "seed").select("doc_id", "item_id", "window", begin).where("begin >= 0")
+        return placed.join(F.broadcast(own), "seed").select("doc_id", "item_id", "around", begin)
 
     hits = reduce(DataFrame.unionByName, map(search, range(blocks)))
-    equal = F.expr("size(filter(zip_with(window, found, (a, b) -> a = b), x -> x))")
+    # Words before the start or after the end of the document equal nothing.
+    equal = "transform(around, (w, i) -> int(coalesce(w = get(words, begin + i), false)))"
+    size = f"least(size(around), {WINDOW})"
+    most = f"array_max(transform(sequence(1, size(equal) - {size} + 1), i -> aggregate(slice(equal, i, {size}), 0, (a, x) -> a + x)))"
     return (
         hits.join(_with_words(texts, "doc_id"), "doc_id")
-        .withColumn("found", F.expr("slice(words, begin + 1, size(window))"))
-        .select("doc_id", "item_id", (equal / F.size("window")).alias("similarity"))
+        .withColumn("equal", F.expr(equal))
+        .select("doc_id", "item_id", F.expr(f"{most} / {size}").alias("similarity"))
         .where(F.col("similarity") >= SIMILARITY)
         .groupBy("doc_id", "item_id")
         .agg(F.max("similarity").alias("similarity"), F.count("*").alias("matching_seeds"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 import zlib
@@ -12,7 +13,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from cinelake.llm import line_dedup, packing, quality_rules, repeated_passages, simhash, token_files
+from cinelake.llm import decontamination, line_dedup, packing, quality_rules, repeated_passages, simhash, token_files
 from cinelake.llm.components import smallest_reachable
 from cinelake.llm.range_coder import compress, expand
 from cinelake.llm.tokens import TextEncoder, default_tokenizer
@@ -153,6 +154,26 @@ def test_short_passages_go_from_otherwise_different_texts(spark):
     assert {x["doc_id"]: (x["text"], x["removed_chunks"]) for x in found} == {i: (text, 0) for i, text in rows} | expected
 
 
+def test_benchmark_passages_are_found_whichever_words_changed(spark):
+    """Excerpts of made-up items, cut from the middle, with every choice of changed words."""
+    r = random.Random(11)
+    items = {1: [f"w{r.randrange(10**9)}" for _ in range(40)], 2: [f"v{r.randrange(10**9)}" for _ in range(10)], 3: ["too", "short", "an", "item", "to", "find"]}
+    cases = [(1, 14, 13, 2), (1, 14, 14, 3), (1, 14, 16, 3), (1, 0, 13, 3), (1, 27, 13, 2), (2, 0, 10, 2), (2, 0, 10, 3), (3, 0, 6, 0)]
+    docs, expected = [], {}
+    for item, start, size, changes in cases:
+        for changed in itertools.combinations(range(size), changes):
+            words = ["x" if n in changed else word for n, word in enumerate(items[item][start : start + size])]
+            width = min(13, len(items[item]))
+            equal = [0] * start + [int(n not in changed) for n in range(size)] + [0] * (len(items[item]) - start - size)
+            best = max(sum(equal[n : n + width]) for n in range(len(equal) - width + 1)) / width
+            if best >= 0.8 and item != 3:
+                expected[len(docs)] = (item, best)
+            docs.append((len(docs), " ".join(words if len(docs) % 2 else ["y", *words, "z"])))
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {x["doc_id"]: (x["item_id"], x["similarity"]) for x in found} == expected
+
+
 def test_repeated_passages_match_every_string_compared(odd_docs, no_docs):
     seen, expected = set(), {}
     for doc_id, text in sorted({(r["doc_id"], r["text"] or "") for r in odd_docs.collect() if r["doc_id"] is not None}):
