@@ -1,8 +1,8 @@
 """Rule-based statistics and a log-likelihood ratio that decide which documents to keep.
 
-Words, punctuation and neighbouring pairs of both are hashed into buckets. A document is
-judged by how much likelier its buckets are among trusted documents than in the whole
-corpus, per n-gram. Everything is built from Spark's own functions.
+N-grams are words, punctuation and neighbouring pairs of both, each counted on its own. A
+document is judged by how much likelier its n-grams are among trusted documents than in the
+whole corpus, per n-gram. Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from cinelake.llm.labelled import training_labels
 from cinelake.session import scratch_path
 
-BUCKETS = 1 << 14
+#: N-grams that make up more than one in so many of all are broadcast, so there are fewer of them
+#: than this. The others are rare enough to be dealt out by their hash.
+FREQUENT = 1_000_000
 #: Documents labelled good that stand for the trusted target, at most.
 TRUSTED_DOCUMENTS = 50_000
 REPEAT_WINDOW = 5
@@ -68,39 +70,44 @@ def with_rule_statistics(docs: DataFrame) -> DataFrame:
     )
 
 
-def _buckets(texts: DataFrame) -> DataFrame:
-    """Adds ``tokens``, the hashes of words and punctuation runs in order."""
-    return texts.withColumn("tokens", F.expr(f"transform(regexp_extract_all(text, r'{_TOKENS}', 0), t -> hash(t))"))
-
-
-_PAIR = f"pmod(hash(t, get(tokens, i + 1)), {BUCKETS})"
+def _grams(texts: DataFrame, *keys: str) -> DataFrame:
+    """``keys`` and ``gram``, the 64-bit hash of every n-gram, one row each time it occurs."""
+    tokens = texts.withColumn("tokens", F.expr(f"transform(regexp_extract_all(text, r'{_TOKENS}', 0), t -> xxhash64(t))"))
+    pairs = "transform(tokens, (t, i) -> xxhash64(t, get(tokens, i + 1)))"
+    # Outer: for a plain explode the optimizer would filter by the size of the array, made anew per element.
+    return tokens.select(*keys, F.explode_outer(F.expr(f"concat(tokens, {pairs})")).alias("gram")).where("gram is not null")
 
 
-def bucket_weights(docs: DataFrame, labels: DataFrame) -> list[int]:
-    """Log-likelihood ratio of each bucket between trusted documents and all, in thousandths.
+def _ratios(texts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``row_key, ratio`` for every text with n-grams; ``texts`` has ``row_key, text, trusted``.
 
-    The corpus counts come from every document. Buckets are few, so tasks add them up
-    before anything is shuffled.
+    ``sizes`` has ``row_key, trusted, n_grams``. An n-gram adds the logarithm of
+    ``(trusted + 1) / (all + 1)``. Most n-grams occur once and in no trusted document. They
+    all add the same, so only what the others add beyond that is written and looked up.
     """
-    trusted = (
-        training_labels(labels, "quality")
-        .where("label = 1")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(TRUSTED_DOCUMENTS)
-        .select("doc_id", F.lit(1).alias("trusted"))
-    )
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    grams = _buckets(texts.join(F.broadcast(trusted), "doc_id", "left")).select(
-        "trusted",
-        F.explode_outer(F.expr(f"concat(transform(tokens, t -> pmod(t, {BUCKETS})), transform(tokens, (t, i) -> {_PAIR}))")).alias("bucket"),
+    spark = texts.sparkSession
+    total, own = sizes.agg(F.sum("n_grams"), F.sum(F.when(F.col("trusted") == 1, F.col("n_grams")))).first()
+    if not own:
+        return sizes.select("row_key", F.lit(0.0).alias("ratio")).distinct()
+    path = scratch_path(spark, "n-grams")
+    (
+        _grams(texts, "trusted").groupBy("gram").agg(F.count("*").alias("n"), F.count("trusted").alias("own"))
+        .where("n > 1 or own > 0")
+        .select("gram", "n", F.expr("bigint(round(1e6 * ln(2 * (own + 1) / (n + 1))))").alias("more"))
+        .write.parquet(path)
     )
-    # Outer: for a plain explode the optimizer would filter by the size of the array, made anew per element.
-    counts = grams.where("bucket is not null").groupBy("bucket").agg(F.count("*").alias("all"), F.count("trusted").alias("trusted")).collect()
-    total, own = sum(r["all"] for r in counts) + BUCKETS, sum(r["trusted"] for r in counts) + BUCKETS
-    weights = [0] * BUCKETS
-    for r in counts if own > BUCKETS else ():
-        weights[r["bucket"]] = round(1000 * math.log((r["trusted"] + 1) / own * total / (r["all"] + 1)))
-    return weights
+    weights = spark.read.parquet(path)
+    is_frequent = F.col("n") * FREQUENT > total
+    frequent = F.broadcast(weights.where(is_frequent).select("gram", "more"))
+    placed = _grams(texts, "row_key")
+    rare = placed.join(frequent.select("gram"), "gram", "left_anti").join(weights.where(~is_frequent).select("gram", "more"), "gram")
+    found = placed.join(frequent, "gram").groupBy("row_key").agg(F.sum("more").alias("more"))
+    found = found.unionByName(rare.groupBy("row_key").agg(F.sum("more").alias("more")))
+    more = found.groupBy("row_key").agg(F.sum("more").alias("more"))
+    # Rows that repeat a document share a key, and both sums.
+    size = sizes.where("n_grams > 0").groupBy("row_key").agg(F.sum("n_grams").alias("n_grams"))
+    ratio = F.lit(math.log(total / own / 2)) + F.coalesce("more", F.lit(0)) / (1e6 * F.col("n_grams"))
+    return size.join(more, "row_key", "left").select("row_key", ratio.alias("ratio"))
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -112,16 +119,33 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     fixed rules decide alone.
     """
     spark = docs.sparkSession
-    listed = ",".join(map(str, bucket_weights(docs, labels)))
-    weights = f"from_json('[{listed}]', 'array<int>')"
-    each = f"get({weights}, pmod(t, {BUCKETS})) + get({weights}, {_PAIR})"
-    total = f"aggregate(transform(tokens, (t, i) -> {each}), 0L, (a, x) -> a + x)"
+    trusted = (
+        training_labels(labels, "quality")
+        .where("label = 1")
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(TRUSTED_DOCUMENTS)
+        .select("doc_id", F.lit(1).alias("trusted"))
+    )
+    key = F.xxhash64("doc_id", "text").alias("row_key")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    path = scratch_path(spark, "rule-statistics")
+    (
+        with_rule_statistics(docs)
+        .withColumns({"row_key": key, "n_grams": 2 * F.regexp_count("text", F.lit(_TOKENS)).cast("long")})
+        .drop("text")
+        .withColumn("base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words"))
+        .join(F.broadcast(trusted), "doc_id", "left")
+        .write.parquet(path)
+    )
+    counted = spark.read.parquet(path)
+    ratios = _ratios(texts.join(F.broadcast(trusted), "doc_id", "left").select(key, "text", "trusted"), counted)
     path = scratch_path(spark, "judged")
-    _buckets(with_rule_statistics(docs)).withColumn(
-        "ratio", F.expr(f"if(size(tokens) = 0, 0D, {total} / (2000D * size(tokens)))")
-    ).drop("text", "tokens").withColumn(
-        "base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
-    ).write.parquet(path)
+    (
+        counted.join(ratios, "row_key", "left")
+        .withColumn("ratio", F.coalesce("ratio", F.lit(0.0)))
+        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio", "base_failed")
+        .write.parquet(path)
+    )
     judged = spark.read.parquet(path)
     threshold = _fewest_errors(judged.where("not base_failed").join(training_labels(labels, "quality"), "doc_id"))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= threshold))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -205,6 +206,31 @@ def test_rule_statistics(odd_docs):
         assert (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"]) == expected
 
 
+@pytest.mark.parametrize("frequent", [1_000_000, 200])
+def test_every_n_gram_has_its_own_count(spark, monkeypatch, frequent):
+    monkeypatch.setattr(quality_rules, "FREQUENT", frequent)
+    r = random.Random(13)
+    rows = [(i, f"{sentence(r, 400)} the end, {'of it ' * (i % 5)}") for i in range(60)] + [(60, ""), (61, None)]
+    rows += [rows[3], (None, rows[4][1])]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    trusted = {x["doc_id"] for x in quality_rules.training_labels(labels, "quality").where("label = 1").collect()}
+    grams = []
+    for _, text in rows:
+        tokens = re.findall(r"\w+|[^\w\s]+", text or "")
+        grams.append([*tokens, *itertools.zip_longest(tokens, tokens[1:])])
+    every = Counter(itertools.chain(*grams))
+    own = Counter(itertools.chain(*(x for (i, _), x in zip(rows, grams, strict=True) if i in trusted)))
+    scale = math.log(every.total() / own.total())
+    expected = [
+        (-1 if i is None else i, scale + sum(math.log((own[x] + 1) / (every[x] + 1)) for x in some) / len(some) if some else 0)
+        for (i, _), some in zip(rows, grams, strict=True)
+    ]
+    found = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()
+    found = sorted((-1 if x["doc_id"] is None else x["doc_id"], x["ratio"]) for x in found)
+    assert [i for i, _ in found] == [i for i, _ in sorted(expected)]
+    assert [x for _, x in found] == pytest.approx([x for _, x in sorted(expected)], abs=1e-5)
+
+
 def test_piece_checksums(odd_docs, encode):
     rows = packing.pack_documents(odd_docs.where("doc_id = 4"), default_tokenizer()).collect()
     assert rows[0]["ids_crc32"] == zlib.crc32(encode.encode("one two") + (2).to_bytes(4, "little"))
