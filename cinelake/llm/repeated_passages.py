@@ -1,7 +1,7 @@
 """Removal of every passage of 100 bytes or more that occurred before, exactly.
 
-Suffixes are ordered by their first 100 bytes only, most significant digits first. The
-first digit is a stretch of 32 bytes that each 100-byte string names by its own content,
+Strings of 100 bytes are grouped by hashes, not sorted by their leading bytes. The first
+hash, the digit, is that of a stretch of 32 bytes that each string names by its own content,
 so that neighbouring strings share it and are dealt out as one run. Runs whose digit
 occurs once leave at once. Equal runs are repeated as a whole. Only where runs with one
 digit differ, at the edges of repeated passages, do single strings go to the last pass.
