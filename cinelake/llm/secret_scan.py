@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,22 +20,26 @@ from pyspark.sql import functions as F
 #: Patterns that count by their looks, with the group that is measured and its shortest length.
 LOOKS = {
     "assign": (
-        re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE),
+        re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE),
         2,
         8,
     ),
-    "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 16),
-    "hex": (re.compile(r"[0-9a-f]{32,}"), 0, 32),
+    "access": (re.compile(rb"AKIA[A-Z0-9]+"), 0, 16),
+    "hex": (re.compile(rb"[0-9a-f]{32,}"), 0, 32),
 }
+#: What every match holds and a plain search finds much sooner: part of a name, or many digits in a row.
+_NAME_PARTS = (b"passw", b"secret", b"token", b"apikey", b"api_key")
+_DIGITS = bytes(ord("0") if byte in b"0123456789abcdef" else ord(" ") for byte in range(256))
 KINDS = (*LOOKS, "private_key", "signed_token")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
-#: How key encodings begin in base64: a sequence of up to 64 KiB, an OpenSSH key, or an armoured key encoded once more.
-_ENCODED_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/_-])|(?<=\\[rn])|(?<=-----))(?:M[C-I]|b3BlbnNzaC1rZXktdjEA|LS0tLS1CRUdJTi)[A-Za-z0-9+/_-]{14,}")
-_HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])(?:30[2-8]|6f70656e7373682d6b65792d763100)[0-9A-Fa-f]{40,}", re.IGNORECASE)
-_SIGNED = re.compile(r"(?<![A-Za-z0-9_-])e[yw][A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+#: How keys begin in base64: a sequence of up to 64 KiB, an OpenSSH key, or an armoured key encoded once more.
+_BASE64_KEYS = [re.compile(x) for x in (r"M[C-I](?=[A-Za-z0-9+/_-]{14})", "b3BlbnNzaC1rZXktdjEA", "LS0tLS1CRUdJTi")]
+_HEX_KEYS = [re.compile(x) for x in (r"30[2-8](?=[0-9A-Fa-f]{21})", "6(?i:f70656e7373682d6b65792d763100)")]
+_SIGNED = re.compile(r"e[yw](?<![A-Za-z0-9_-]..)[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 #: Base64 letters, and the line breaks, real or escaped, that may stand between two lines of them.
 _LETTERS = re.compile(r"[A-Za-z0-9+/_-]+")
+_HEX = re.compile(r"(?:[0-9A-Fa-f]{2})+")
 _BREAK = re.compile(r"[\t ]*(?:(?:\\[rn]|[\r\n])[\t ]*)+")
 _ARMOURED = re.compile(rb"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*-----END [A-Z ]*PRIVATE KEY-----\s?")
 
@@ -115,7 +119,7 @@ def _size(data: bytes) -> int:
     return at
 
 
-def _letters(text: str, start: int, size: int) -> tuple[bytes, int]:
+def _from_base64(text: str, start: int, size: int) -> tuple[bytes, int]:
     """Up to ``size`` bytes from the base64 letters at ``start``, over line breaks, and where those end."""
     lines, left, at, end = [], -(-size * 4 // 3), start, start
     while left and (line := _LETTERS.match(text, at, at + left)):
@@ -123,24 +127,43 @@ def _letters(text: str, start: int, size: int) -> tuple[bytes, int]:
         left, end = left - len(line[0]), line.end()
         gap = _BREAK.match(text, end)
         at = gap.end() if gap else end
+    while text.startswith("=", end):
+        end += 1
     return _decode("".join(lines))[:size], end
 
 
-def _key_end(text: str, start: int) -> int | None:
-    """Where the base64 private key that starts at ``start`` ends, if there is one."""
+def _from_hex(text: str, start: int, size: int) -> tuple[bytes, int]:
+    """Up to ``size`` bytes from the hexadecimal digits at ``start``, and where those end."""
+    digits = _HEX.match(text, start, start + 2 * size)
+    return bytes.fromhex(digits[0]), digits.end()
+
+
+def _key_end(text: str, start: int, decode: Callable) -> int | None:
+    """Where the encoded private key that starts at ``start`` ends, if there is one."""
     size, needed = 0, len(_OPENSSH) + 1
     while size < needed <= LONGEST_KEY:
         size = needed
-        data, end = _letters(text, start, size)
-        needed = _size(data)
+        data, _ = decode(text, start, size)
+        try:
+            needed = _size(data)
+        except (IndexError, ValueError):
+            return None
         if needed > size > len(data):
             return None
-    data, end = _letters(text, start, needed)
-    if needed > LONGEST_KEY or not _is_private_key(data):
+    if needed > LONGEST_KEY:
         return None
-    while end < len(text) and text[end] == "=":
-        end += 1
-    return end
+    data, end = decode(text, start, needed)
+    return end if _is_private_key(data) else None
+
+
+def _private_keys(text: str) -> Iterator[tuple[int, int]]:
+    for patterns, decode in ((_BASE64_KEYS, _from_base64), (_HEX_KEYS, _from_hex)):
+        for pattern in patterns:
+            end = 0
+            for match in pattern.finditer(text):
+                if match.start() >= end and (found := _key_end(text, match.start(), decode)):
+                    end = found
+                    yield match.start(), end
 
 
 def _is_signed_token(token: str) -> bool:
@@ -156,20 +179,8 @@ def _is_signed_token(token: str) -> bool:
 
 def confirmed(text: str) -> Iterator[tuple[str, int, int]]:
     """Kind, start and end of every private key and signed token, confirmed by what it decodes to."""
-    end = 0
-    for match in _ENCODED_KEY.finditer(text):
-        if match.start() >= end:
-            try:
-                found = _key_end(text, match.start())
-            except (IndexError, ValueError):
-                continue
-            if found:
-                end = found
-                yield "private_key", match.start(), end
-    for match in _HEX_KEY.finditer(text):
-        digits = match[0]
-        if _is_private_key(bytes.fromhex(digits[: len(digits) // 2 * 2])):
-            yield "private_key", *match.span()
+    for span in _private_keys(text):
+        yield "private_key", *span
     for match in _SIGNED.finditer(text):
         if _is_signed_token(match[0]):
             yield "signed_token", *match.span()
@@ -179,8 +190,16 @@ def secrets_in(text: str | None) -> list[tuple[str, int, int]]:
     """Kind, start and end (exclusive, in code points) of every secret, by start and then kind."""
     text = text or ""
     found = list(confirmed(text))
+    letters = text.encode("ascii", "replace")  # one byte for each code point, so places stay the same
+    lower = letters.lower()
+    likely = {
+        "assign": any(part in lower for part in _NAME_PARTS),
+        "access": b"AKIA" in letters,
+        "hex": b"0" * 32 in letters.translate(_DIGITS),
+    }
     for kind, (pattern, group, shortest) in LOOKS.items():
-        found += [(kind, *m.span()) for m in pattern.finditer(text) if len(m[group]) >= shortest]
+        if likely[kind]:
+            found += [(kind, *m.span()) for m in pattern.finditer(letters) if len(m[group]) >= shortest]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 

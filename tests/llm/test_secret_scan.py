@@ -63,7 +63,7 @@ def test_a_key_encoded_twice_is_found():
     assert only("private_key", f"tls.key: {twice}\nkind: x") == [twice]
 
 
-@pytest.mark.parametrize("data", [PUBLIC, RSA[:-1], RSA[:40] + RSA[41:], b"0\x82" + bytes(300), WRAPPED.replace(b"\x04\x22", b"\x04\x23")])
+@pytest.mark.parametrize("data", [PUBLIC, RSA[:-1], RSA[:40] + RSA[41:], b"0\x82" + bytes(300), b"0\x80" + bytes(300), WRAPPED.replace(b"\x04\x22", b"\x04\x23")])
 def test_other_or_broken_structures_are_not_keys(data):
     assert only("private_key", base64.b64encode(data).decode() + " tail " * 100) == []
     assert only("private_key", data.hex()) == []
