@@ -7,10 +7,8 @@ inside whole-stage code generation on the executors.
 from cinelake.functions.genres import genre_list, genre_names
 from cinelake.functions.lookup import (
     DATA_NOT_AVAILABLE,
-    decode_field,
-    is_cacheable,
-    lookup_outcome,
-    lookup_succeeded,
+    is_valid_json,
+    json_fields,
     lookup_url,
 )
 from cinelake.functions.text import (
@@ -33,16 +31,14 @@ __all__ = [
     "box_office_dollars",
     "clean_title",
     "decade",
-    "decode_field",
     "epoch_day",
     "epoch_month",
     "epoch_year",
     "genre_list",
     "genre_names",
-    "is_cacheable",
+    "is_valid_json",
+    "json_fields",
     "local_time",
-    "lookup_outcome",
-    "lookup_succeeded",
     "lookup_url",
     "null_if_missing",
     "release_year",

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 # Text stored for a field the service did not supply, and for failed lookups.
 DATA_NOT_AVAILABLE = "Data not available"
 
-_BODY_SCHEMA = "map<string,string>"
-
 
 def lookup_url(title_clean: Column, base_url: str) -> Column:
     """``base_url?t=<escaped title>``; letters, digits and ``.-*_`` stay, space is ``+``."""
@@ -19,39 +17,17 @@ def lookup_url(title_clean: Column, base_url: str) -> Column:
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _readable(body: Column) -> Column:
-    """The whole body is one valid JSON value; inside brackets, text after the value is an error."""
-    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", _STRICT)
-    return F.coalesce(F.size(values) == 1, F.lit(False))
-
-
-def _body_map(body: Column) -> Column:
-    return F.when(_readable(body), F.from_json(body, _BODY_SCHEMA, _STRICT))
-
-
-def lookup_succeeded(status: Column, body: Column) -> Column:
-    """Status 200 and a JSON object whose ``Response`` is the string ``True``."""
-    ok = (status == 200) & (_body_map(body).getItem("Response") == F.lit("True"))
-    return F.coalesce(ok, F.lit(False))
-
-
-def decode_field(status: Column, body: Column, key: str) -> Column:
-    """Value of ``key`` on success (JSON null gives NULL); the default text otherwise."""
-    m = _body_map(body)
-    supplied = F.coalesce(lookup_succeeded(status, body) & F.map_contains_key(m, F.lit(key)), F.lit(False))
-    return F.when(supplied, m.getItem(key)).otherwise(F.lit(DATA_NOT_AVAILABLE))
-
+def is_valid_json(body: Column) -> Column:
+    """Whether the whole text is one JSON value, with nothing behind it.
 
-def is_cacheable(status: Column, body: Column) -> Column:
-    """False only for a status-200 answer whose body is not valid JSON."""
-    return ~((status == 200) & ~_readable(body))
+    The parser stops after the first value. So the text goes into a list, followed by its own
+    hash, which no text can hold: unless both arrive, something in the text has ended the list.
+    """
+    own_hash = F.md5(body)
+    values = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), own_hash, F.lit('"]')), "array<string>", _STRICT)
+    return F.coalesce((F.size(values) == 2) & (F.get(values, F.lit(1)) == own_hash), F.lit(False))
 
 
-def lookup_outcome(status: Column, body: Column) -> Column:
-    """found, unreadable, not_found (other 200 answers) or http_error."""
-    return (
-        F.when(lookup_succeeded(status, body), F.lit("found"))
-        .when((status == 200) & ~_readable(body), F.lit("unreadable"))
-        .when(status == 200, F.lit("not_found"))
-        .otherwise(F.lit("http_error"))
-    )
+def json_fields(body: Column) -> Column:
+    """The fields of a JSON object as texts; NULL for other texts."""
+    return F.from_json(body, "map<string,string>", _STRICT)

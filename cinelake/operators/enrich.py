@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from cinelake.functions import (
     DATA_NOT_AVAILABLE,
     clean_title,
-    decode_field,
-    is_cacheable,
-    lookup_outcome,
+    is_valid_json,
+    json_fields,
 )
 
 DETAIL_COLUMNS = ["director", "plot", "box_office"]
@@ -32,21 +31,41 @@ def cache_misses(rows: DataFrame, cache: DataFrame) -> DataFrame:
     return keys.join(cache.select("title_clean"), "title_clean", "left_anti")
 
 
-def decode_answers(answers: DataFrame) -> DataFrame:
-    """Director, plot and box office of each raw answer, and whether it may be cached."""
-    status, body = F.col("status"), F.col("body")
-    return answers.select(
-        "title_clean",
-        decode_field(status, body, "Director").alias("director"),
-        decode_field(status, body, "Plot").alias("plot"),
-        decode_field(status, body, "BoxOffice").alias("box_office"),
-        is_cacheable(status, body).alias("cacheable"),
+def classify_answers(answers: DataFrame) -> DataFrame:
+    """Raw answers with their ``fields`` and their ``outcome``.
+
+    An answer is ``found`` if its status is 200 and its body a JSON object whose ``Response``
+    is the text ``True``. Other answers of status 200 are ``unreadable`` if they are not JSON
+    and else ``not_found``; all others are an ``http_error``.
+    """
+    found = F.col("fields").getItem("Response") == "True"
+    outcome = (
+        F.when(F.col("status") != 200, "http_error").when(~F.col("_readable"), "unreadable").when(found, "found").otherwise("not_found")
     )
+    readable = answers.withColumn("_readable", is_valid_json(F.col("body")))
+    parsed = readable.withColumn("fields", F.when(F.col("_readable"), json_fields(F.col("body"))))
+    return parsed.withColumn("outcome", outcome).drop("_readable")
 
 
-def classify_answers(answers: DataFrame) -> DataFrame:
-    """Raw answers with their ``outcome`` (found, not_found, unreadable, http_error)."""
-    return answers.withColumn("outcome", lookup_outcome(F.col("status"), F.col("body")))
+def decode_answers(answers: DataFrame, *also: str) -> DataFrame:
+    """Director, plot and box office of each raw answer, and whether it may be cached.
+
+    ``also`` names further columns of :func:`classify_answers` to keep. A JSON null gives NULL,
+    a missing field or a failed lookup the default text.
+    """
+
+    def value(key: str):
+        supplied = (F.col("outcome") == "found") & F.map_contains_key("fields", F.lit(key))
+        return F.when(supplied, F.col("fields").getItem(key)).otherwise(F.lit(DATA_NOT_AVAILABLE))
+
+    return classify_answers(answers).select(
+        "title_clean",
+        value("Director").alias("director"),
+        value("Plot").alias("plot"),
+        value("BoxOffice").alias("box_office"),
+        (F.col("outcome") != "unreadable").alias("cacheable"),
+        *also,
+    )
 
 
 def refreshed_cache(cache: DataFrame, decoded: DataFrame) -> DataFrame:

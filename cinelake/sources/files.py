@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -27,3 +29,20 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
+def write_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Create the file ``path`` with ``text`` whole, unless it exists; whether this call made it.
+
+    The text goes to a hidden file first, which is then renamed. Distributed file systems such
+    as HDFS refuse to rename onto an existing file, so of several writers one succeeds.
+    """
+    fs, target = _fs_path(spark, path)
+    _, draft = _fs_path(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex[:12]}")
+    out = fs.create(draft, False)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    if not fs.exists(target) and fs.rename(draft, target):
+        return True
+    fs.delete(draft, False)
+    return False

@@ -49,6 +49,14 @@ LOOKUP_ANSWERS = _schema(
     ("body", StringType()),
 )
 
+# Saved requests; those without an answer have no status.
+LOOKUP_ATTEMPTS = _schema(
+    ("title_clean", StringType()),
+    ("status", IntegerType()),
+    ("body", StringType()),
+    ("asked_by", StringType()),
+)
+
 LOOKUP_RESPONSES = _schema(
     ("title_clean", StringType()),
     ("status", IntegerType()),

@@ -3,9 +3,10 @@
 Parquet tables cannot be updated in place, and overwriting a folder that the
 same job reads destroys it. So every new table state is written to a fresh
 folder of the run that makes it, and the state becomes visible only when a
-manifest naming the folder of every table is committed. Readers always take
-the newest committed manifest, so they see all tables of one state or all of
-the previous one, never a mix, and never a partly written table.
+manifest naming the folder of every table appears. Readers always take
+the newest manifest, so they see all tables of one state or all of
+the previous one, never a mix, and never a partly written table. A run that
+another one has overtaken cannot publish what it built on the older state.
 
 Each step of a run writes to ``runs/<run_id>/<step>/<attempt>``; a committed
 attempt marks the step as finished, so a restarted run reuses it instead of
@@ -34,24 +35,25 @@ STORED_TABLES = {
 }
 
 
+class Overtaken(RuntimeError):
+    """Another run has published since the base of this one."""
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     # -- published state ---------------------------------------------------
-    def _manifest_names(self) -> list[str]:
-        """All manifest numbers taken so far, those of unfinished writes too."""
-        return sorted(name for name in files.list_names(self.spark, f"{self.root}/{MANIFESTS}") if name.isdigit())
-
-    def _committed(self) -> list[str]:
-        folders = [f"{self.root}/{MANIFESTS}/{name}" for name in self._manifest_names()]
-        return [folder for folder in folders if files.is_committed(self.spark, folder)]
+    def _manifests(self) -> list[str]:
+        """Files of all published states, oldest first."""
+        folder = f"{self.root}/{MANIFESTS}"
+        return [f"{folder}/{name}" for name in sorted(files.list_names(self.spark, folder)) if name.isdigit()]
 
     def latest(self) -> dict | None:
-        """The newest committed manifest: ``{"seq", "run_id", "tables": {name: path}}``."""
-        committed = self._committed()
-        return json.loads(self.spark.read.text(committed[-1]).first()[0]) if committed else None
+        """The newest manifest: ``{"seq", "run_id", "tables": {name: path}}``."""
+        published = self._manifests()
+        return json.loads(self.spark.read.text(published[-1]).first()[0]) if published else None
 
     def table_paths(self) -> dict[str, str]:
         manifest = self.latest()
@@ -75,25 +77,29 @@ class Warehouse:
 
     def published_run(self, run_id: str) -> bool:
         """Whether the run has published, however many runs have done so since."""
-        committed = self._committed()
-        if not committed:
+        manifests = self._manifests()
+        if not manifests:
             return False
-        published = self.spark.read.text(committed).select(F.get_json_object("value", "$.run_id").alias("run_id"))
+        published = self.spark.read.text(manifests).select(F.get_json_object("value", "$.run_id").alias("run_id"))
         return not published.where(F.col("run_id") == run_id).isEmpty()
 
-    def publish(self, run_id: str, tables: dict[str, str]) -> dict:
+    def publish(self, run_id: str, tables: dict[str, str], base: dict | None | str = "latest") -> dict:
         """Make ``tables`` (name to folder) the current state, all at once.
 
-        Tables the run did not touch keep their current folder. Writing the
-        manifest folder fails if another publisher took the same number first.
+        Tables the run did not touch keep their current folder. ``base`` is the state that
+        ``tables`` were built on (None for an empty warehouse); if another run has published
+        since, :class:`Overtaken` is raised and nothing changes. Without it, ``tables`` replace
+        whatever is current.
         """
-        current = self.latest()
-        merged = {**(current["tables"] if current else {}), **tables}
-        seq = max(map(int, self._manifest_names()), default=0) + 1
-        manifest = {"seq": seq, "run_id": run_id, "tables": merged}
-        line = self.spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "value string")
-        line.coalesce(1).write.mode("errorifexists").text(f"{self.root}/{MANIFESTS}/{seq:012d}")
-        return manifest
+        while True:
+            current = self.latest() if base == "latest" else base
+            seq = current["seq"] + 1 if current else 1
+            manifest = {"seq": seq, "run_id": run_id, "tables": {**(current["tables"] if current else {}), **tables}}
+            # States are numbered without gaps, so the next number is free only if nobody came between.
+            if files.write_new(self.spark, f"{self.root}/{MANIFESTS}/{seq:012d}", json.dumps(manifest, sort_keys=True)):
+                return manifest
+            if base != "latest":
+                raise Overtaken(f"state {seq} of {self.root} was published by another run")
 
     # -- run steps ---------------------------------------------------------
     def run_dir(self, run_id: str) -> str:
