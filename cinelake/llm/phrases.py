@@ -32,7 +32,7 @@ COUNTER_BITS = 26
 #: Words that are numbered together; a packed run of five must fit 63 bits.
 SLICE = 1 << 20
 #: Bytes of text that a task gathers before it splits them, and pairs before it adds them up.
-GATHERED = 1 << 24
+GATHERED = 1 << 22
 #: Decimals of 38 digits hold both products for up to a quadrillion words.
 SCORE = "(1000 * cast(a AS decimal(16)) * cast(n AS decimal(16))) div (cast(l AS decimal(16)) * cast(r AS decimal(16)))"
 
@@ -46,9 +46,10 @@ def split_words(text: bytes) -> tuple[pa.Array, np.ndarray]:
     letters = np.frombuffer(text.lower(), "uint8")
     kinds = _KIND[letters]
     inside = kinds == 0
-    starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
-    offsets = np.append(np.cumsum(inside)[starts] - 1, inside.sum()).astype("int64")
-    pieces = np.cumsum(kinds == 2)[starts]
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    offsets = np.append(0, np.cumsum(ends - starts)).astype("int64")
+    pieces = np.searchsorted(np.flatnonzero(kinds == 2), starts)
     words = pa.LargeBinaryArray.from_buffers(
         pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters[inside])]
     )
