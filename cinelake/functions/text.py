@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,3 +52,9 @@ def box_office_dollars(c: Column) -> Column:
     """Whole dollars of a plain ``$1,200`` style amount; NULL for any other text."""
     digits = F.regexp_replace(c, r"[$,]", "")
     return F.when(c.rlike(_DOLLAR_AMOUNT), digits.try_cast("bigint"))
+
+
+def fold_case_and_accents(text: str) -> str:
+    """The text without accents and differences of case, for use inside tasks."""
+    decomposed = unicodedata.normalize("NFD", text)
+    return "".join(c for c in decomposed if not unicodedata.category(c).startswith("M")).casefold()

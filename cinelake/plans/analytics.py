@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cinelake.functions import box_office_dollars, clean_title, decade, epoch_year, genre_list
+from cinelake.functions.text import fold_case_and_accents
 from cinelake.operators.aggregates import (
     combine_totals,
     rating_totals,
@@ -204,25 +205,13 @@ GROUP BY 1
 """
 
 
-def _fold_case_and_accents(values):
-    import unicodedata
-
-    def fold(text):
-        if text is None:
-            return None
-        decomposed = unicodedata.normalize("NFD", text)
-        return "".join(c for c in decomposed if not unicodedata.category(c).startswith("M")).casefold()
-
-    return values.map(fold)
-
-
 def director_counts_case_insensitive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movies per director when spellings differing only in case or accents are one.
 
     Only the distinct spellings pass through Python (a pandas UDF); the movie
     rows are counted in Spark first.
     """
-    fold = F.pandas_udf(_fold_case_and_accents, StringType())
+    fold = F.pandas_udf(lambda names: names.map(fold_case_and_accents, na_action="ignore"), StringType())
     spellings = _movies(spark, tables_dir).groupBy("director").agg(F.count(F.lit(1)).alias("n"))
     keyed = spellings.withColumn("_key", fold(F.col("director")))
     return keyed.groupBy("_key").agg(

@@ -111,4 +111,5 @@ TABLES = {
     "genre_store": GENRES,
     "movie_genre_store": MOVIE_GENRES,
     "movie_deletions": MOVIE_DELETIONS,
+    "deletion_log": MOVIE_DELETIONS,
 }

@@ -18,6 +18,7 @@ TABLE_NAMES = [
     "genre_store",
     "movie_genre_store",
     "movie_deletions",
+    "deletion_log",
 ]
 
 
