@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions import epoch_day, genre_list
 from cinelake.plans.common import VALID_RATINGS_SQL, table, valid_rating_rows
+from cinelake.session import scratch_path
 
 # log2 of the HLL sketch's bucket count: 4096 buckets, about 1.6% standard
 # error, exact counting while a group holds few distinct values.
@@ -55,6 +56,40 @@ def approx_rating_quantiles_by_genre(spark: SparkSession, tables_dir: str, accur
     )
 
 
+# Values that a sketch of ages keeps at each level; ranks are then off by about 0.3%.
+AGE_SKETCH_K = 1000
+
+
+def movie_age_summaries(ratings: DataFrame) -> DataFrame:
+    """``movie_id, n_ratings, ages``: per movie a mergeable sketch of how long after its first rating the others came."""
+    timed = ratings.where(F.col("timestamp").isNotNull()).select("movie_id", "timestamp")
+    first = timed.groupBy("movie_id").agg(F.min("timestamp").alias("first"))
+    ages = timed.join(first, "movie_id").withColumn("age", F.col("timestamp") - F.col("first"))
+    return ages.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.kll_sketch_agg_bigint("age", F.lit(AGE_SKETCH_K)).alias("ages")
+    )
+
+
+def interest_span_quantiles(spark: SparkSession, tables_dir: str, summaries_dir: str | None = None) -> DataFrame:
+    """Ages by which half and nine tenths of the ratings came, per genre and per release year.
+
+    One summary per movie is saved, and all groups are answered from the summaries.
+    """
+    path = summaries_dir or scratch_path(spark, "movie-ages")
+    movie_age_summaries(table(spark, tables_dir, "rating_store")).write.parquet(path)
+    movies = table(spark, tables_dir, "movie_store")
+    genres = movies.select("movie_id", F.lit("genre").alias("grouping"), F.explode(genre_list(F.col("genres"))).alias("name"))
+    years = movies.select("movie_id", F.lit("year").alias("grouping"), F.col("year").cast("string").alias("name"))
+    merged = (
+        spark.read.parquet(path)
+        .join(genres.unionByName(years), "movie_id")
+        .groupBy("grouping", "name")
+        .agg(F.sum("n_ratings").alias("n_ratings"), F.kll_merge_agg_bigint("ages", F.lit(AGE_SKETCH_K)).alias("ages"))
+    )
+    quantiles = [F.kll_sketch_get_quantile_bigint("ages", F.lit(q)).alias(name) for name, q in (("p50", 0.5), ("p90", 0.9))]
+    return merged.select("grouping", "name", "n_ratings", *quantiles)
+
+
 def approx_heavy_hitter_movies(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Movies with at least ``share`` of all incoming rating rows, with their row counts.
 
