@@ -1,8 +1,9 @@
 """Rule-based statistics and a log-likelihood ratio that decide which documents to keep.
 
-N-grams are words, punctuation and neighbouring pairs of both, each counted on its own. A
-document is judged by how much likelier its n-grams are among trusted documents than in the
-whole corpus, per n-gram. Everything is built from Spark's own functions.
+N-grams are words, punctuation and neighbouring pairs of both. Those that labelled documents
+share are counted each on its own in the whole corpus, all others together. A document is
+judged by how much likelier its n-grams are among trusted documents than in the whole corpus,
+per n-gram. Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -15,11 +16,15 @@ from pyspark.sql import functions as F
 from cinelake.llm.labelled import training_labels
 from cinelake.session import scratch_path
 
-#: N-grams that make up more than one in so many of all are broadcast, so there are fewer of them
-#: than this. The others are rare enough to be dealt out by their hash.
-FREQUENT = 1_000_000
-#: Documents labelled good that stand for the trusted target, at most.
-TRUSTED_DOCUMENTS = 50_000
+#: N-grams with a count of their own make up more than one in so many of those in labelled
+#: documents. So there are fewer of them than this, and they can be broadcast at any size.
+SHARED = 2_000_000
+#: Further occurrences that each of them is taken to have, in the usual proportion.
+PRIOR = 1
+#: Labelled documents whose n-grams are counted apart, at most; the good ones are the trusted target.
+LABELLED_DOCUMENTS = 50_000
+#: One labelled document in so many is not among them and helps to set the threshold instead.
+THRESHOLD_SHARE = 3
 REPEAT_WINDOW = 5
 #: Scores are compared with the labels in steps of this size.
 STEP = 0.002
@@ -81,33 +86,39 @@ def _grams(texts: DataFrame, *keys: str) -> DataFrame:
 def _ratios(texts: DataFrame, sizes: DataFrame) -> DataFrame:
     """``row_key, ratio`` for every text with n-grams; ``texts`` has ``row_key, text, trusted``.
 
-    ``sizes`` has ``row_key, trusted, n_grams``. An n-gram adds the logarithm of
-    ``(trusted + 1) / (all + 1)``. Most n-grams occur once and in no trusted document. They
-    all add the same, so only what the others add beyond that is written and looked up.
+    ``sizes`` has ``row_key, trusted, n_grams``. An n-gram adds the logarithm of its share in
+    trusted documents over its share in all. The many that no two labelled documents share are
+    one event, so a text is scored where it is read and no n-gram of it is shuffled.
     """
     spark = texts.sparkSession
-    total, own = sizes.agg(F.sum("n_grams"), F.sum(F.when(F.col("trusted") == 1, F.col("n_grams")))).first()
+    in_labelled = F.sum(F.when(F.col("trusted").isNotNull(), F.col("n_grams")))
+    total, labelled, own = sizes.agg(F.sum("n_grams"), in_labelled, F.sum(F.col("trusted") * F.col("n_grams"))).first()
     if not own:
         return sizes.select("row_key", F.lit(0.0).alias("ratio")).distinct()
-    path = scratch_path(spark, "n-grams")
+    path = scratch_path(spark, "shared-n-grams")
     (
-        _grams(texts, "trusted").groupBy("gram").agg(F.count("*").alias("n"), F.count("trusted").alias("own"))
-        .where("n > 1 or own > 0")
-        .select("gram", "n", F.expr("bigint(round(1e6 * ln(2 * (own + 1) / (n + 1))))").alias("more"))
+        _grams(texts.where("trusted is not null"), "row_key", "trusted")
+        .groupBy("gram")
+        .agg(F.sum("trusted").alias("own"), F.count("*").alias("n"), (F.min("row_key") < F.max("row_key")).alias("shared"))
+        .where(F.col("shared") & (F.col("n") * SHARED > labelled))
+        .select("gram", "own")
         .write.parquet(path)
     )
-    weights = spark.read.parquet(path)
-    is_frequent = F.col("n") * FREQUENT > total
-    frequent = F.broadcast(weights.where(is_frequent).select("gram", "more"))
-    placed = _grams(texts, "row_key")
-    rare = placed.join(frequent.select("gram"), "gram", "left_anti").join(weights.where(~is_frequent).select("gram", "more"), "gram")
-    found = placed.join(frequent, "gram").groupBy("row_key").agg(F.sum("more").alias("more"))
-    found = found.unionByName(rare.groupBy("row_key").agg(F.sum("more").alias("more")))
-    more = found.groupBy("row_key").agg(F.sum("more").alias("more"))
+    shared = F.broadcast(spark.read.parquet(path))
+    path = scratch_path(spark, "n-gram-weights")
+    _grams(texts).join(shared, "gram").groupBy("gram", "own").agg(F.count("*").alias("n")).write.parquet(path)
+    counts = spark.read.parquet(path)
+    own_shared, n_shared = counts.agg(F.coalesce(F.sum("own"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    others = math.log((own - own_shared + 1) / (total - n_shared + 1))
+    # Whole millionths add up to the same sum in any order.
+    share = (F.col("own") + PRIOR * own / total) / (F.col("n") + PRIOR)
+    more = F.round(1e6 * (F.log(share) - others)).cast("long")
+    weights = F.broadcast(counts.select("gram", more.alias("more")))
+    found = _grams(texts, "row_key").join(weights, "gram").groupBy("row_key").agg(F.sum("more").alias("more"))
     # Rows that repeat a document share a key, and both sums.
     size = sizes.where("n_grams > 0").groupBy("row_key").agg(F.sum("n_grams").alias("n_grams"))
-    ratio = F.lit(math.log(total / own / 2)) + F.coalesce("more", F.lit(0)) / (1e6 * F.col("n_grams"))
-    return size.join(more, "row_key", "left").select("row_key", ratio.alias("ratio"))
+    ratio = F.lit(math.log(total / own) + others) + F.coalesce("more", F.lit(0)) / (1e6 * F.col("n_grams"))
+    return size.join(found, "row_key", "left").select("row_key", ratio.alias("ratio"))
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -119,12 +130,13 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     fixed rules decide alone.
     """
     spark = docs.sparkSession
+    known = training_labels(labels, "quality")
+    sets_threshold = F.pmod(F.xxhash64("doc_id"), F.lit(THRESHOLD_SHARE)) == 0
     trusted = (
-        training_labels(labels, "quality")
-        .where("label = 1")
+        known.where(~sets_threshold)
         .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(TRUSTED_DOCUMENTS)
-        .select("doc_id", F.lit(1).alias("trusted"))
+        .limit(LABELLED_DOCUMENTS)
+        .select("doc_id", F.col("label").alias("trusted"))
     )
     key = F.xxhash64("doc_id", "text").alias("row_key")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -147,7 +159,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
         .write.parquet(path)
     )
     judged = spark.read.parquet(path)
-    threshold = _fewest_errors(judged.where("not base_failed").join(training_labels(labels, "quality"), "doc_id"))
+    threshold = _fewest_errors(judged.where("not base_failed").join(known.where(sets_threshold), "doc_id"))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= threshold))
 
 

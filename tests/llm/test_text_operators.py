@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
 from cinelake.llm import decontamination, line_dedup, packing, quality_rules, repeated_passages, simhash, token_files
 from cinelake.llm.components import smallest_reachable
@@ -20,7 +21,7 @@ from cinelake.llm.range_coder import compress, expand
 from cinelake.llm.tokens import TextEncoder, default_tokenizer
 from tests.llm.conftest import sentence
 
-ODD_TEXTS = ["", " ", "a  b", "a   b \n\n c", " \n x", "\tfoo\tbar", "don't  'll <|endoftext|> x", "é\n\n\nfoo\r\nbaz ", "12 3a4 ##  \n", "a\x1c b ½²"]
+ODD_TEXTS = ["", " ", "a  b", "a   b \n\n c", " \n x", "\tfoo\tbar", "don't  'll <|endoftext|> x", "a <|endoftext|><|endoftext|>", "<|endoftext|>\n <|endoftext", "é\n\n\nfoo\r\nbaz ", "12 3a4 ##  \n", "a\x1c b ½²"]
 
 
 @pytest.fixture(scope="module")
@@ -29,8 +30,9 @@ def encode():
 
 
 def test_encoder_gives_the_librarys_ids(encode):
+    library = Tokenizer.from_file(default_tokenizer())
     for text in ODD_TEXTS:
-        expected = encode._tokenizer.encode(text, add_special_tokens=False).ids
+        expected = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encode.encode(text), "<u4").tolist() == expected
 
 
@@ -76,10 +78,11 @@ def test_damaged_blocks_are_refused():
     r = np.random.default_rng(3)
     for ids in (np.zeros(0, int), r.integers(0, 50_000, 3000), np.arange(900), r.integers(0, 2, 5000)):
         assert (expand(compress(ids)) == ids).all()
-    block = bytearray(compress(np.arange(900)))
-    block[60] ^= 1
-    with pytest.raises(ValueError):
-        expand(bytes(block))
+    for place in (4, 9, 60, -1):  # the count, the vocabulary, the code and the checksum
+        block = bytearray(compress(np.arange(900)))
+        block[place] ^= 1
+        with pytest.raises(ValueError):
+            expand(bytes(block))
 
 
 def test_fingerprints_and_groups_match_all_pairs(odd_docs, no_docs):
@@ -206,26 +209,39 @@ def test_rule_statistics(odd_docs):
         assert (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"]) == expected
 
 
-@pytest.mark.parametrize("frequent", [1_000_000, 200])
-def test_every_n_gram_has_its_own_count(spark, monkeypatch, frequent):
-    monkeypatch.setattr(quality_rules, "FREQUENT", frequent)
+@pytest.mark.parametrize("shared", [quality_rules.SHARED, 2000])
+def test_ratio_counts_shared_n_grams_one_by_one(spark, monkeypatch, shared):
+    monkeypatch.setattr(quality_rules, "SHARED", shared)
     r = random.Random(13)
     rows = [(i, f"{sentence(r, 400)} the end, {'of it ' * (i % 5)}") for i in range(60)] + [(60, ""), (61, None)]
     rows += [rows[3], (None, rows[4][1])]
     labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
-    trusted = {x["doc_id"] for x in quality_rules.training_labels(labels, "quality").where("label = 1").collect()}
+    counted = quality_rules.training_labels(labels, "quality").where(f"pmod(xxhash64(doc_id), {quality_rules.THRESHOLD_SHARE}) > 0")
+    trusted = {x["doc_id"]: x["label"] for x in counted.collect()}
     grams = []
     for _, text in rows:
         tokens = re.findall(r"\w+|[^\w\s]+", text or "")
         grams.append([*tokens, *itertools.zip_longest(tokens, tokens[1:])])
-    every = Counter(itertools.chain(*grams))
-    own = Counter(itertools.chain(*(x for (i, _), x in zip(rows, grams, strict=True) if i in trusted)))
-    scale = math.log(every.total() / own.total())
+    every, own, labelled, where = Counter(), Counter(), Counter(), defaultdict(set)
+    for (i, _), some in zip(rows, grams, strict=True):
+        every.update(some)
+        own.update(some if trusted.get(i) else ())
+        if i in trusted:
+            labelled.update(some)
+            for x in some:
+                where[x].add(i)
+    apart = {x for x, ids in where.items() if len(ids) > 1 and labelled[x] * shared > labelled.total()}
+    assert 0 < len(apart) < len(where)
+    others = math.log((own.total() - sum(own[x] for x in apart) + 1) / (every.total() - sum(every[x] for x in apart) + 1))
+    base, prior = own.total() / every.total(), quality_rules.PRIOR
+    weights = {x: math.log((own[x] + prior * base) / (every[x] + prior)) for x in apart}
     expected = [
-        (-1 if i is None else i, scale + sum(math.log((own[x] + 1) / (every[x] + 1)) for x in some) / len(some) if some else 0)
+        (-1 if i is None else i, sum(weights.get(x, others) for x in some) / len(some) - math.log(base) if some else 0)
         for (i, _), some in zip(rows, grams, strict=True)
     ]
     found = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()
+    assert all(x["kept"] <= (not x["base_failed"]) for x in found)
+    assert all(x["base_failed"] == (x["n_words"] < 10 or 100 * x["n_repeat_words"] > 20 * x["n_words"]) for x in found)
     found = sorted((-1 if x["doc_id"] is None else x["doc_id"], x["ratio"]) for x in found)
     assert [i for i, _ in found] == [i for i, _ in sorted(expected)]
     assert [x for _, x in found] == pytest.approx([x for _, x in sorted(expected)], abs=1e-5)
