@@ -18,7 +18,7 @@ STEPS = 512
 _PAIRS = 1 << 18
 #: Frequencies follow the ids after so many steps, then after twice as many, up to the last.
 _FIRST_COUNT = 4
-_HEADER = struct.Struct("<4sIIIII")
+_HEADER, _CHECKSUM = struct.Struct("<4sIIII"), struct.Struct("<I")
 _MAGIC = b"TIDS"
 _TOP, _BOTTOM, _STATE = np.uint64(1 << 40), np.uint64(1 << 24), np.uint64((1 << 56) - 1)
 _WORD = np.uint64(16)
@@ -127,16 +127,17 @@ def compress(ids: np.ndarray) -> bytes:
         lengths += 1
         code.low = (code.low << _WORD) & _STATE
     body = lengths.astype("<u4").tobytes() + words[np.arange(words.shape[1]) < lengths[:, None]].astype("<u2").tobytes()
-    return _HEADER.pack(_MAGIC, len(ids), vocabulary, lanes, len(body), zlib.crc32(body)) + body
+    block = _HEADER.pack(_MAGIC, len(ids), vocabulary, lanes, len(body)) + body
+    return block + _CHECKSUM.pack(zlib.crc32(block))
 
 
 def expand(block: bytes) -> np.ndarray:
     """The ids of a block; damaged blocks raise ``ValueError``."""
-    if len(block) < _HEADER.size:
+    if len(block) < _HEADER.size + _CHECKSUM.size:
         raise ValueError("not a block of token ids")
-    magic, count, vocabulary, lanes, size, checksum = _HEADER.unpack_from(block)
-    body = block[_HEADER.size :]
-    if magic != _MAGIC or len(body) != size or zlib.crc32(body) != checksum:
+    magic, count, vocabulary, lanes, size = _HEADER.unpack_from(block)
+    body, checksum = block[_HEADER.size : -_CHECKSUM.size], block[-_CHECKSUM.size :]
+    if magic != _MAGIC or len(body) != size or _CHECKSUM.pack(zlib.crc32(block[: -_CHECKSUM.size])) != checksum:
         raise ValueError("damaged block of token ids")
     lengths = np.frombuffer(body, "<u4", lanes).astype("int64")
     words = np.append(np.frombuffer(body, "<u2", offset=4 * lanes), np.zeros(4, "<u2")).astype("uint64")

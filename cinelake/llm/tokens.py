@@ -54,20 +54,24 @@ class _Remembered(dict):
 
 
 class TextEncoder:
-    """Encodes texts as unsigned 32-bit ids, without special tokens.
+    """Encodes texts as unsigned 32-bit ids, adding no special tokens.
 
-    The strings of special tokens count as ordinary text. An empty text has no ids.
+    A text that spells out a special token has its id, as the library does it. An empty text
+    has no ids.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
         self._letters = _byte_letters()
         plain = "ByteLevel(add_prefix_space=False" in repr(self._tokenizer.pre_tokenizer)
-        self._by_piece = plain and self._tokenizer.normalizer is None
+        added = self._tokenizer.get_added_tokens_decoder()
+        greedy = any(token.lstrip or token.rstrip or token.single_word for token in added.values())
+        self._by_piece = plain and self._tokenizer.normalizer is None and not greedy
+        self._added = {token.content: array("I", [i]).tobytes() for i, token in added.items()}
+        self._cut_out = re.compile("|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or "(?!)")
         self._word_ids = _Remembered(self._merge).__getitem__
         # A piece stands for itself after a space, unless it begins with a line feed.
         self._piece_ids = _Remembered(lambda x: self._split(x if x[:1] == "\n" else " " + x)).__getitem__
@@ -76,6 +80,13 @@ class TextEncoder:
         """The ids as bytes of the machine's own order."""
         if not self._by_piece:
             return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        parts, end = [], 0
+        for found in self._cut_out.finditer(text):
+            parts += self._plain(text[end : found.start()]), self._added[found[0]]
+            end = found.end()
+        return b"".join(parts) + self._plain(text[end:])
+
+    def _plain(self, text: str) -> bytes:
         if _SPACE_RUN.search(text):
             return b"".join(map(self._split, _PIECE_START.split(text)))
         first, *rest = text.replace("\n", " \n").split(" ")
