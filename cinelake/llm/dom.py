@@ -6,12 +6,16 @@ import html
 import re
 from dataclasses import dataclass, field
 
+#: Quotes hold a value together only where it begins; elsewhere they are plain characters.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.DOTALL
+    r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')|=)*+)>|<[!?/][^>]*>", re.DOTALL
 )
 _TOKEN = re.compile(r"[a-z]+")
 _NAMED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
-_RAW = frozenset("script style noscript template textarea select svg title iframe object button".split())
+#: Elements without markup inside; without their closing tag they go on to the end of the page.
+_RAW = frozenset("script style noscript textarea title iframe".split())
+#: Elements left out with all their markup.
+_LEFT_OUT = frozenset("template select svg object button".split())
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data dfn em font i img input ins kbd label mark q s samp small span strike strong"
     " sub sup time tt u var wbr br meta link del picture source video audio".split()
@@ -33,16 +37,29 @@ class Node:
     inputs: int = 0
 
 
+def _ends(page: str, tag: str) -> dict[int, int]:
+    """Where each element of this name ends, by where it starts; those never closed are missing."""
+    ends, opened = {}, []
+    for match in re.finditer(rf"<(/?){tag}\b[^>]*>", page, re.IGNORECASE):
+        if not match[1]:
+            opened.append(match.start())
+        elif opened:
+            ends[opened.pop()] = match.end()
+    return ends
+
+
 def parse(page: str | None) -> list[Node]:
     """The block elements of a page in order, the root first; broken markup is read as browsers do.
 
-    Scripts, styles and other elements without running text are left out. A block is the
+    Scripts, styles and other elements without running text are left out. If a button or the
+    like is never closed, only the text up to the next tag is. A block is the
     text between two edges of block elements, with references decoded and white space
     turned into single spaces.
     """
     page = page or ""
     nodes, at, text, linked, place = [Node("#root", -1, 0)], 0, [], 0, 0
     end = position = 0
+    closed: dict[str, dict[int, int]] = {}
 
     def flush() -> None:
         nonlocal place
@@ -68,6 +85,13 @@ def parse(page: str | None) -> list[Node]:
                 close = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(page, end)
                 position = end = close.end() if close else len(page)
             text.append(" ")
+        elif tag in _LEFT_OUT:
+            if not closing and not attributes.endswith("/"):
+                if tag not in closed:
+                    closed[tag] = _ends(page, tag)
+                next_tag = page.find("<", end)
+                position = end = closed[tag].get(match.start(), next_tag if next_tag >= 0 else len(page))
+            text.append(" ")
         elif tag in _INLINE:
             linked = (not closing) if tag == "a" else linked
             nodes[at].inputs += tag == "input"

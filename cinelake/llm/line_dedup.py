@@ -44,8 +44,8 @@ def _places(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(find, "doc_id long, chunk int, hash long")
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with the repeated runs of lines cut from ``text``, and their number as ``removed_chunks``.
+def without_repeated_lines(docs: DataFrame, count: str | None = "removed_chunks") -> DataFrame:
+    """``docs`` with the repeated runs of lines cut from ``text``, and their number as ``count`` unless it is None.
 
     A line goes if it and a neighbour stood together before, in an earlier document or
     further up in the same one. Single lines never go, however often they repeat. Null
@@ -99,7 +99,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
     joined = docs.join(cuts, docs["doc_id"] == cuts["_cut_id"], "left")
     done = joined.withColumn("_done", cut(F.col("text").cast("string"), F.col("_cuts.chunk"), F.col("_cuts.original")))
-    return done.withColumns({"text": F.col("_done.text"), "removed_chunks": F.col("_done.removed")}).drop("_cut_id", "_cuts", "_done")
+    new = {"text": F.col("_done.text")} | ({count: F.col("_done.removed")} if count else {})
+    return done.withColumns(new).drop("_cut_id", "_cuts", "_done")
 
 
 def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Removal of every passage of 100 bytes or more that occurred before, exactly.
 
-Strings of 100 bytes are grouped by hashes, not sorted by their leading bytes. The first
-hash, the digit, is that of a stretch of 32 bytes that each string names by its own content,
-so that neighbouring strings share it and are dealt out as one run. Runs whose digit
-occurs once leave at once. Equal runs are repeated as a whole. Only where runs with one
-digit differ, at the edges of repeated passages, do single strings go to the last pass.
+Strings of 100 bytes are told apart in passes, each by a longer stretch of their bytes. The
+first stretch, of 32 bytes, is one that each string names by its own content, so neighbouring
+strings share it and are dealt out as one run. Runs whose stretch occurs once leave at once,
+and equal runs are repeated as a whole. Where runs differ, each is halved by the side on which
+its strings go on further, and the halves are compared by a stretch of 66 bytes. Single
+strings are left for the last pass only where halves differ as well, at the edges of repeated
+passages.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from cinelake.session import scratch_path
 
 LENGTH = 100
 DIGIT = 32
+#: Each string has so many bytes on one side of its stretch at least.
+HALF = (LENGTH - DIGIT) // 2
 #: Bytes of text that are worked on at once.
 CHUNK = 1 << 19
 
@@ -43,11 +47,11 @@ def _hash(loads: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return _mix(total, 0).view("int64")
 
 
-def runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Text number, first and last start, digit and content hash of each run of 100-byte strings.
+def _stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """The joined texts eight bytes at a time; then each run's text number, the start of its text, its first and last start, and its stretch.
 
     All strings of a run hold the same 32-byte stretch, the first of those in the string
-    whose opening bytes have the smallest hash.
+    whose opening bytes have the smallest hash. Starts are places in the joined texts.
     """
     data = np.frombuffer(b"".join(texts) + bytes(LENGTH), "uint8")
     sizes = np.array([len(text) for text in texts], "int64")
@@ -65,11 +69,16 @@ def runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     chosen, text_of = chosen[starts], text_of[starts]
     first = np.flatnonzero(np.diff(chosen, prepend=-1) | np.diff(text_of, prepend=-1))
     last = np.append(first[1:], len(starts))[: len(first)] - 1
-    low, high, at = starts[first], starts[last], chosen[first]
+    text = text_of[first]
+    return loads, text, (ends - sizes)[text], starts[first], starts[last], chosen[first]
+
+
+def runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Text number, first and last start, digit and content hash of each run of 100-byte strings."""
+    loads, text, begin, low, high, at = _stretches(texts)
     digit = _hash(loads, at, np.full(len(at), DIGIT))
     content = _hash(loads, low, high - low + LENGTH) ^ (at - low)
-    begin = (ends - sizes)[text_of[first]]
-    return text_of[first], low - begin, high - begin, digit, content
+    return text, low - begin, high - begin, digit, content
 
 
 def _chunked(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, list[bytes]]]:
@@ -94,7 +103,10 @@ def _find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _sort_out_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """From sorted runs: the later of equal ones, and with ``whole`` false the first of each that share a digit only."""
+    """From sorted runs: the later of equal ones, and with ``whole`` false the first of each that share a digit only.
+
+    The bytes of a run, if there are any, stay with it for further passes.
+    """
     held = None
     for batch in batches:
         rows = pd.concat([held, batch.assign(shared=False)], ignore_index=True)
@@ -111,43 +123,80 @@ def _sort_out_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # The last of them waits: the next rows may equal it or share its digit.
         waiting = first[-1]
         done = rows.assign(whole=equal)[(equal & ~again) | (shared & ~equal & (np.arange(len(rows)) != waiting))]
-        yield done[["doc_id", "low", "high", "whole"]]
+        if "data" in done:
+            done["data"] = done["data"].where(~done["whole"], None)
+        yield done.drop(columns=["digit", "content"])
         held = rows.iloc[[waiting]].assign(shared=shared[waiting])
     if held is not None and held["shared"].iloc[0]:
-        yield held.assign(whole=False)[["doc_id", "low", "high", "whole"]]
-
-
-def _edge_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``string, doc_id, low``: the hash of each 100-byte string that starts within the given runs."""
-
-    def joined(found: list[tuple]) -> pd.DataFrame:
-        strings, ids, starts = zip(*found, strict=True)
-        sizes = [len(x) for x in starts]
+        yield held.assign(whole=False).drop(columns=["digit", "content", "shared"])
+
+
+def _halves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Both halves of the given runs, with their bytes; ``low`` lists where the runs of each text start."""
+
+    def halved(ids: list[int], texts: list[bytes], starts: list[np.ndarray]) -> pd.DataFrame:
+        loads, text, begin, low, high, at = _stretches(texts)
+        before = np.cumsum([0, *map(len, texts[:-1])])
+        given = np.isin(low, np.concatenate([x + n for x, n in zip(starts, before, strict=True)]))
+        text, begin, low, high, at = (x[given] for x in (text, begin, low, high, at))
+        early, late = low <= at - HALF, high > at - HALF
+        text, begin = (np.concatenate([x[early], x[late]]) for x in (text, begin))
+        low, high, at = (
+            np.concatenate([x[early], y[late]])
+            for x, y in ((low, np.maximum(low, at - HALF + 1)), (np.minimum(high, at - HALF), high), (at - HALF, at))
+        )
+        whole = b"".join(texts)
         return pd.DataFrame(
-            {"string": np.concatenate(strings), "doc_id": np.repeat(ids, sizes), "low": np.concatenate(starts)}
+            {
+                "digit": _hash(loads, at, np.full(len(at), DIGIT + HALF)),
+                "content": _hash(loads, low, high - low + LENGTH) ^ (at - low),
+                "doc_id": np.array(ids, "int64")[text],
+                "low": low - begin,
+                "high": high - begin,
+                "data": [whole[a : b + LENGTH] for a, b in zip(low.tolist(), high.tolist(), strict=True)],
+            }
         )
 
     for batch in batches:
-        found, size = [], 0
-        for doc_id, text, low, high in zip(batch["doc_id"], batch["text"], batch["low"], batch["high"], strict=True):
-            sizes = high - low + 1
-            starts = np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            loads = _loads(np.frombuffer(text.encode(), "uint8"))
-            found.append((_hash(loads, starts, np.full(len(starts), LENGTH)), doc_id, starts))
-            size += len(starts)
+        ids, texts, starts, size = [], [], [], 0
+        for doc_id, text, low in zip(batch["doc_id"], batch["text"], batch["low"], strict=True):
+            ids.append(doc_id)
+            texts.append(text.encode())
+            starts.append(low)
+            size += len(texts[-1])
             if size >= CHUNK:
-                yield joined(found)
-                found, size = [], 0
-        if found:
-            yield joined(found)
+                yield halved(ids, texts, starts)
+                ids, texts, starts, size = [], [], [], 0
+        if ids:
+            yield halved(ids, texts, starts)
+
+
+def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``string, check, doc_id, low``: two hashes of each 100-byte string that starts within the given runs."""
+    for batch in batches:
+        for first in range(0, len(batch), CHUNK >> 7):
+            part = batch.iloc[first : first + (CHUNK >> 7)]
+            sizes = (part["high"] - part["low"] + 1).to_numpy("int64")
+            loads = _loads(np.frombuffer(b"".join(part["data"]), "uint8"))
+            offset = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            bytes_before = np.cumsum(sizes + LENGTH - 1) - sizes - LENGTH + 1
+            starts, length = np.repeat(bytes_before, sizes) + offset, np.full(len(offset), LENGTH)
+            yield pd.DataFrame(
+                {
+                    "string": _hash(loads, starts, length),
+                    "check": _hash(~loads, starts, length),
+                    "doc_id": np.repeat(part["doc_id"].to_numpy(), sizes),
+                    "low": np.repeat(part["low"].to_numpy(), sizes) + offset,
+                }
+            )
 
 
 def _later_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     before = None
     for batch in batches:
-        string, place = batch["string"].to_numpy(), batch[["doc_id", "low"]].to_numpy()
+        string, place = batch[["string", "check"]].to_numpy(), batch[["doc_id", "low"]].to_numpy()
         if len(batch):
-            equal = np.append(before is not None and before[0] == string[0], string[1:] == string[:-1])
+            equal = np.append(before is not None and (before[0] == string[0]).all(), (string[1:] == string[:-1]).all(1))
             moved = np.append(before is None or (before[1] != place[0]).any(), (place[1:] != place[:-1]).any(1))
             before = string[-1], place[-1]
             yield batch[equal & moved].assign(high=lambda x: x["low"])[["doc_id", "low", "high"]]
@@ -168,24 +217,28 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where(
         F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH)
     )
-    path = scratch_path(spark, "repeated-runs")
-    (
-        texts.mapInPandas(_find_runs, "digit long, content long, doc_id long, low int, high int")
-        .repartition("digit")
-        .sortWithinPartitions("digit", "content", "doc_id", "low")
-        .mapInPandas(_sort_out_runs, "doc_id long, low int, high int, whole boolean")
-        .write.parquet(path)
-    )
-    found = spark.read.parquet(path)
+
+    def sorted_out(runs: DataFrame, label: str, data: str = "") -> DataFrame:
+        path = scratch_path(spark, label)
+        placed = runs.repartition("digit").sortWithinPartitions("digit", "content", "doc_id", "low")
+        placed.mapInPandas(_sort_out_runs, f"doc_id long, low int, high int{data}, whole boolean").write.parquet(path)
+        return spark.read.parquet(path)
+
+    columns = "digit long, content long, doc_id long, low int, high int"
+    found = sorted_out(texts.mapInPandas(_find_runs, columns), "repeated-runs")
     edges = _by_document(found.where("not whole"))
-    strings = texts.join(edges, texts["doc_id"] == edges["_found_id"]).select("doc_id", "text", "low", "high")
+    unsettled = texts.join(edges, texts["doc_id"] == edges["_found_id"]).select("doc_id", "text", "low")
+    halves = sorted_out(unsettled.mapInPandas(_halves, f"{columns}, data binary"), "repeated-halves", ", data binary")
     later = (
-        strings.mapInPandas(_edge_strings, "string long, doc_id long, low int")
+        halves.where("not whole")
+        .select("doc_id", "low", "high", "data")
+        .mapInPandas(_strings, "string long, check long, doc_id long, low int")
         .repartition("string")
-        .sortWithinPartitions("string", "doc_id", "low")
+        .sortWithinPartitions("string", "check", "doc_id", "low")
         .mapInPandas(_later_strings, "doc_id long, low int, high int")
     )
-    return found.where("whole").select("doc_id", "low", "high").unionByName(later)
+    whole = found.unionByName(halves.drop("data")).where("whole").select("doc_id", "low", "high")
+    return whole.unionByName(later)
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.llm.labelled import is_held_out, labelled_sample
@@ -214,6 +214,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text has no toxic word and scores low. A null or unknown language
     uses the common threshold. Columns of these names are replaced.
     """
+    judged = docs.withColumn("toxicity", _judgement(docs, model))
+    return judged.withColumns({"toxic": F.col("toxicity.toxic"), "toxicity": F.col("toxicity.score")})
+
+
+def _judgement(docs: DataFrame, model: ToxicityModel) -> Column:
+    """``score`` and ``toxic`` of each document."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("struct<score double, toxic boolean>")
@@ -223,8 +229,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         cuts = np.array([network.thresholds.get(x, network.threshold) for x in lang], "float64")
         return pd.DataFrame({"score": network.scores(logits).astype("float64"), "toxic": logits >= cuts})
 
-    judged = docs.withColumn("toxicity", judge(F.col("text").cast("string"), F.col("lang").cast("string")))
-    return judged.withColumns({"toxic": F.col("toxicity.toxic"), "toxicity": F.col("toxicity.score")})
+    return judge(F.col("text").cast("string"), F.col("lang").cast("string"))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -234,8 +239,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the model does not reject, with their own columns."""
-    columns = docs.columns
-    return score_toxicity(docs, fit_toxicity(docs, labels)).where("not toxic").select(columns)
+    return docs.where(~_judgement(docs, fit_toxicity(docs, labels))["toxic"])
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -59,3 +59,13 @@ def test_main_text_of_unseen_pages(spark):
     expected = ["\n".join(t.replace(MARK, "") for _, t in sorted(b for n in parse(p) for b in n.blocks) if MARK in t) for p in pages]
     assert sum(found[i] == text for i, text in enumerate(expected)) >= 57
     assert found[60] == found[61] == ""
+
+
+def test_broken_markup_loses_no_text():
+    def text(page: str) -> list[str]:
+        return [words for _, words in sorted(block for node in parse(page) for block in node.blocks)]
+
+    assert text("<p data-x=it's>Hello world</p><p>It's fine</p><p>End</p>") == ["Hello world", "It's fine", "End"]
+    assert text("<div><button>Buy<p>One</p></div><button>Go <b>on</b></button><p>Two") == ["One", "Two"]
+    assert text("<select><option>a</select><p title='a > b'>c</p><svg><svg>x</svg>y</svg>d") == ["c", "d"]
+    assert text("a < b <p>1 = 2</p><script>'<p>no</p>'") == ["a < b", "1 = 2"]
