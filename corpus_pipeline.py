@@ -19,28 +19,42 @@ from cinelake.session import scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject.
+
+    Null and empty texts hold nothing toxic and stay. Without labels of both kinds all rows do.
+    """
     return without_toxic(docs, spark.read.parquet(f"{tables}/labels.parquet"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """All documents, without runs of lines that occurred before; ``n_chars`` follows the text."""
-    cut = without_repeated_lines(docs).select(docs.columns)
+    """All documents, without runs of lines that occurred before; ``n_chars`` follows the text.
+
+    Null texts stay null. Rows without an id stay as they are, and rows that share one count as
+    one document.
+    """
+    cut = without_repeated_lines(docs, count=None)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates.
+
+    Texts without words are duplicates of each other. Rows without an id stay, and rows that
+    share one stay or go together.
+    """
     return one_of_each_group(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without benchmark passages."""
+    """Documents without benchmark passages; null and empty texts, and rows without an id, stay."""
     return without_benchmark_passages(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The place of every document's tokens in the training sequences."""
+    """The place of every document's tokens in the training sequences.
+
+    A null or empty text is its end mark alone, and repeated rows are packed one by one.
+    """
     return pack_documents(docs, default_tokenizer())
 
 
