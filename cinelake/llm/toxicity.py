@@ -110,7 +110,8 @@ def train(sample: pd.DataFrame, epochs: int = 12, batch: int = 256, rate: float
 
     The vectors' first coordinate starts at each part's log-odds between the labels; max
     pooling passes gradients to few words, which would otherwise take long to find the
-    telling ones. Without rows of both labels nothing is called toxic.
+    telling ones. A quarter of the rows of each label only sets the thresholds. With fewer
+    than two rows of either label nothing is called toxic.
     """
     random = np.random.default_rng(seed)
     label = sample["label"].to_numpy("float32")
@@ -121,7 +122,8 @@ def train(sample: pd.DataFrame, epochs: int = 12, batch: int = 256, rate: float
         bias=-1.0,
         threshold=np.inf,
     )
-    fitted = random.permutation(np.flatnonzero(np.arange(len(sample)) % 4 != 0))  # the rest only sets thresholds
+    apart = (sample.groupby("label").cumcount() % 4 == 0).to_numpy(bool)
+    fitted = random.permutation(np.flatnonzero(~apart))
     if len(set(label[fitted])) < 2:
         return model
     model.table[:, 0] = _log_odds(Words(sample["text"].iloc[fitted]), label[fitted])
@@ -134,7 +136,7 @@ def train(sample: pd.DataFrame, epochs: int = 12, batch: int = 256, rate: float
     for step in range(epochs * len(batches)):
         words, truth = batches[step % len(batches)]
         _descend(model, words, truth, np.where(truth == 1, 0.5 / share, 0.5 / (1 - share)), moments, step + 1, rate)
-    _calibrate(model, sample, label)
+    _calibrate(model, sample[apart], label[apart])
     return model
 
 
