@@ -3,7 +3,7 @@
 A seed hashes five words out of up to seven. The masks skip different positions, chosen so
 that every window that is similar enough shares a seed with its source, whichever words were
 exchanged. Around each shared seed, all windows of the benchmark item that contain it are
-then compared word by word.
+then compared word by word. Items too short for a seed are sought as whole texts.
 """
 
 from __future__ import annotations
@@ -18,16 +18,19 @@ MASKS = ("11111", "1111001", "1110101", "1101101")
 #: Words of an item that are compared at once, all of them in shorter items.
 WINDOW = 13
 SIMILARITY = 0.8
-#: Items of fewer words are not looked for.
-SHORTEST = 7
+#: Items of fewer words turn up by chance with a word changed, and must be there unchanged.
+CHANGEABLE = 7
+#: Items of fewer words turn up by chance in clean texts, and must be all that a text says.
+EMBEDDED = 5
 #: Seeds broadcast at once, each with the words around it: under 100 MB.
 SEEDS_PER_BLOCK = 100_000
 
 
 def _seeds(hashes: str) -> str:
-    """SQL for the seeds of all masks at every word, mask after mask."""
+    """SQL for the seeds of all masks at every word, mask after mask, and a short text's own seed."""
+    whole = f"if(size({hashes}) between 1 and {EMBEDDED - 1}, array(xxhash64({hashes})), cast(array() as array<bigint>))"
     reads = [[f"get({hashes}, i + {at})" for at, read in enumerate(mask) if read == "1"] for mask in MASKS]
-    return f"concat({', '.join(f'transform({hashes}, (h, i) -> xxhash64({", ".join(x)}, {n}))' for n, x in enumerate(reads))})"
+    return f"concat({', '.join(f'transform({hashes}, (h, i) -> xxhash64({", ".join(x)}, {n}))' for n, x in enumerate(reads))}, {whole})"
 
 
 def _with_words(texts: DataFrame, key: str) -> DataFrame:
@@ -54,9 +57,10 @@ def _item_seeds(benchmark: DataFrame) -> DataFrame:
     placed = _with_seeds(benchmark.select(F.col("item_id"), "text"), "item_id").select(
         "item_id", "words", F.posexplode_outer("seeds").alias("n", "seed")
     )
-    size, spans = F.size("words"), F.array(*(F.lit(len(mask)) for mask in MASKS))
+    size = F.size("words")
+    spans = F.array(*(F.lit(len(mask)) for mask in MASKS), size)
     return (
-        placed.where(size >= SHORTEST)
+        placed.where(size > 0)
         .withColumn("at", F.expr("int(n % size(words))"))
         .withColumn("end", F.col("at") + F.get(spans, F.expr("int(n div size(words))")))
         .where(F.col("end") <= size)
@@ -73,9 +77,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A document contains an item if, somewhere, at least ``SIMILARITY`` of the words in a
     window of the item stand in the same places in the document; ``similarity`` is that of
-    the best window. Null and empty texts
-    contain nothing and are contained in nothing, and items of fewer than seven words,
-    which turn up by chance, are not looked for. Rows that repeat an id count together.
+    the best window. Items of five or six words count only unchanged, and shorter ones only
+    if the document has no other words. Null and empty texts contain nothing and are
+    contained in nothing. Rows that repeat an id count together.
     The benchmark is broadcast in blocks of bounded size, one scan of the documents each.
     """
     seeds = _item_seeds(benchmark)
@@ -97,8 +101,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return (
         hits.join(_with_words(texts, "doc_id"), "doc_id")
         .withColumn("equal", F.expr(equal))
-        .select("doc_id", "item_id", F.expr(f"{most} / {size}").alias("similarity"))
-        .where(F.col("similarity") >= SIMILARITY)
+        .select("doc_id", "item_id", "around", F.expr(f"{most} / {size}").alias("similarity"))
+        .where(F.col("similarity") >= F.when(F.size("around") < CHANGEABLE, 1.0).otherwise(SIMILARITY))
         .groupBy("doc_id", "item_id")
         .agg(F.max("similarity").alias("similarity"), F.count("*").alias("matching_seeds"))
     )

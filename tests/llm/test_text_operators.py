@@ -161,8 +161,8 @@ def test_short_passages_go_from_otherwise_different_texts(spark):
 def test_benchmark_passages_are_found_whichever_words_changed(spark):
     """Excerpts of made-up items, cut from the middle, with every choice of changed words."""
     r = random.Random(11)
-    items = {1: [f"w{r.randrange(10**9)}" for _ in range(40)], 2: [f"v{r.randrange(10**9)}" for _ in range(10)], 3: ["too", "short", "an", "item", "to", "find"]}
-    cases = [(1, 14, 13, 2), (1, 14, 14, 3), (1, 14, 16, 3), (1, 0, 13, 3), (1, 27, 13, 2), (2, 0, 10, 2), (2, 0, 10, 3), (3, 0, 6, 0)]
+    items = {1: [f"w{r.randrange(10**9)}" for _ in range(40)], 2: [f"v{r.randrange(10**9)}" for _ in range(10)], 3: ["six", "words", "of", "an", "item", "here"], 4: ["only", "three", "words"]}
+    cases = [(1, 14, 13, 2), (1, 14, 14, 3), (1, 14, 16, 3), (1, 0, 13, 3), (1, 27, 13, 2), (2, 0, 10, 2), (2, 0, 10, 3), (3, 0, 6, 0), (3, 0, 6, 1)]
     docs, expected = [], {}
     for item, start, size, changes in cases:
         for changed in itertools.combinations(range(size), changes):
@@ -170,9 +170,12 @@ def test_benchmark_passages_are_found_whichever_words_changed(spark):
             width = min(13, len(items[item]))
             equal = [0] * start + [int(n not in changed) for n in range(size)] + [0] * (len(items[item]) - start - size)
             best = max(sum(equal[n : n + width]) for n in range(len(equal) - width + 1)) / width
-            if best >= 0.8 and item != 3:
+            if best >= (0.8 if item != 3 else 1):
                 expected[len(docs)] = (item, best)
             docs.append((len(docs), " ".join(words if len(docs) % 2 else ["y", *words, "z"])))
+    for text in ("Only three, words!", "only three words more", "three words", "words three only", "", None):
+        docs.append((len(docs), text))
+    expected[len(docs) - 6] = (4, 1)
     benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], "item_id long, text string")
     found = decontamination.benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
     assert {x["doc_id"]: (x["item_id"], x["similarity"]) for x in found} == expected
