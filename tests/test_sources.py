@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
+from cinelake.sources.lookup_cache_json import read_lookup_cache_json
+
 
 def test_movie_csv_keeps_quotes_commas_and_spaces(spark, tmp_path):
     from cinelake.sources.drops import read_movies_csv
@@ -89,3 +93,41 @@ def test_command_line_runs_a_job(spark, sf001, tmp_path):
     out = tmp_path / "out"
     main(["top_genres", sf001, str(out), "--param", "k=3"])
     assert spark.read.parquet(str(out)).count() == 3
+
+
+def test_json_cache_is_read_in_parts(spark, tmp_path):
+    """A made-up cache whose texts look like ends of entries, cut at many places."""
+    cache = {f"t{n} ],\n": ["],\n  {", None if n % 3 else "é\\", '}"],' * (n % 7)] for n in range(200)}
+    pretty, dense = tmp_path / "pretty.json", tmp_path / "dense.json"
+    pretty.write_text(json.dumps(cache, indent=2), encoding="utf-8")
+    dense.write_text(json.dumps(cache, ensure_ascii=False), encoding="utf-8")
+    expected = sorted((title, *values) for title, values in cache.items())
+    default = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (default, "997", "64"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            for path in (pretty, dense):
+                rows = read_lookup_cache_json(spark, str(path)).collect()
+                assert sorted(tuple(row) for row in rows) == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", default)
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "", "[1]", '{"a": ["x"]', '"a": ["x"]}', '{"a": ["x"]} {"b": ["y"]}', '{"a": ["x"],\n}', '{"a": ["x"],\n{"b": ["y"]}',
+        '{"a": ["x"]},\n"b": ["y"]}', '{"a": ["x"],\n"b" ["y"],\n"c": ["z"]}', '{"a": ["x"]}]<html>',
+    ],
+)
+def test_damaged_json_caches_fail(spark, tmp_path, text):
+    path = tmp_path / "cache.json"  # deliberately broken
+    path.write_text(text, encoding="utf-8")
+    with pytest.raises(Exception):
+        read_lookup_cache_json(spark, str(path)).collect()
+
+
+def test_empty_and_missing_json_caches_hold_nothing(spark, tmp_path):
+    (tmp_path / "cache.json").write_text("{}\n", encoding="utf-8")
+    assert read_lookup_cache_json(spark, str(tmp_path / "cache.json")).count() == 0
+    assert read_lookup_cache_json(spark, str(tmp_path / "absent.json")).count() == 0
