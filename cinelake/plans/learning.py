@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,13 +47,11 @@ def rater_movie_components(spark: SparkSession, tables_dir: str) -> DataFrame:
         stepped = labels.join(via_users, "movie_id").select(
             "movie_id", F.least("label", "via").alias("label")
         )
-        # Jump: a movie takes the label of the movie its label points at.
-        jumped = (
-            stepped.alias("a")
-            .join(stepped.alias("b"), F.col("a.label") == F.col("b.movie_id"))
-            .select(F.col("a.movie_id").alias("movie_id"), F.least("a.label", "b.label").alias("label"))
-            .checkpoint()
-        )
+        # Jump: a movie takes the label of the movie its label points at. Few labels remain
+        # soon, and a small table of them spares the largest component a task of its own.
+        pointed = stepped.select(F.col("label").alias("movie_id")).distinct().join(stepped, "movie_id")
+        further = pointed.select(F.col("movie_id").alias("label"), F.col("label").alias("further"))
+        jumped = stepped.join(further, "label").select("movie_id", F.least("label", "further").alias("label")).checkpoint()
         changed = jumped.join(labels, ["movie_id", "label"], "left_anti").count()
         labels = jumped
     movie_counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_movies"))
@@ -251,8 +251,8 @@ def recommend_movies_for_users(spark: SparkSession, tables_dir: str, k: int = 10
 
     Predictions are the mean rating plus ALS factors. Each user's candidate list
     from the factor model is widened by the number of movies the user already
-    rated (the 99th percentile for everyone, the exact maximum for the few
-    heavier raters), so removing rated movies always leaves the true top ``k``.
+    rated, rounded up to a power of two, so removing rated movies always leaves
+    the true top ``k``.
     """
     from pyspark.ml.recommendation import ALS
 
@@ -271,15 +271,11 @@ def recommend_movies_for_users(spark: SparkSession, tables_dir: str, k: int = 10
         numUserBlocks=blocks, numItemBlocks=blocks,
     )
     model = als.fit(centered)
-    rated = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("_rated"))
-    typical = int(rated.agg(F.percentile_approx("_rated", 0.99)).first()[0] or 0)
-    wide = model.recommendForAllUsers(k + typical)
-    heavy = rated.filter(F.col("_rated") > typical)
-    heaviest = heavy.agg(F.max("_rated")).first()[0]
-    if heaviest is not None:
-        heavy_users = heavy.join(users, "user_id").select("user")
-        heavy_recs = model.recommendForUserSubset(heavy_users, k + int(heaviest))
-        wide = wide.join(heavy_users, "user", "left_anti").unionByName(heavy_recs)
+    digits = F.length(F.bin(F.count(F.lit(1))))  # a number of n binary digits is below 2 ** n
+    raters = pairs.groupBy("user_id").agg(digits.alias("digits")).join(users, "user_id").select("user", "digits").checkpoint()
+    sizes = [row["digits"] for row in raters.select("digits").distinct().orderBy("digits").collect()]
+    lists = [model.recommendForUserSubset(raters.where(F.col("digits") == n), k + 2**n) for n in sizes]
+    wide = reduce(DataFrame.unionByName, lists)
     named = wide.join(users, "user").select("user_id", F.explode("recommendations").alias("rec"))
     candidates = named.select("user_id", F.col("rec.item").alias("item"), (F.lit(mu) + F.col("rec.rating")).alias("score"))
     candidates = candidates.join(items, "item").drop("item")

@@ -124,7 +124,12 @@ def test_recommendations_exclude_rated_movies(spark, sf001):
     recs = M.recommend_movies_for_users(spark, sf001, k=5)
     rated = spark.read.parquet(f"{sf001}/rating_store.parquet").select("user_id", "movie_id")
     assert recs.join(rated, ["user_id", "movie_id"], "left_semi").count() == 0
-    assert recs.groupBy("user_id").count().filter(F.col("count") > 5).count() == 0
+    # Everyone gets five movies, or all that they have not rated.
+    movies = spark.read.parquet(f"{sf001}/movie_store.parquet").select("movie_id").join(rated, "movie_id", "left_semi").count()
+    pairs = rated.join(M._rated_pairs(spark, sf001).select("user_id", "movie_id"), ["user_id", "movie_id"], "left_semi").distinct()
+    left = {r["user_id"]: movies - r["count"] for r in pairs.groupBy("user_id").count().collect()}
+    given = {r["user_id"]: r["count"] for r in recs.groupBy("user_id").count().collect()}
+    assert given and all(given.get(user, 0) == min(5, n) for user, n in left.items())
 
 
 def test_rating_models_take_64_bit_ids(spark, tmp_path):
