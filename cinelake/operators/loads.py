@@ -16,6 +16,7 @@ from cinelake.operators.ids import dense_ids, ids_by_source_line, max_value
 
 MOVIE_COLUMNS = ["movie_id", "title", "genres", "director", "plot", "box_office", "year"]
 RATING_COLUMNS = ["rating_id", "user_id", "movie_id", "rating", "timestamp"]
+RATING_PAIR = ["user_id", "movie_id"]
 INPUT_ORDER = ["src_file", "src_line"]
 
 
@@ -69,7 +70,9 @@ def dedupe_ratings(current: DataFrame) -> DataFrame:
     return current.groupBy("user_id", "movie_id").agg(F.max("rating_id").alias("rating_id"), *latest).select(*RATING_COLUMNS)
 
 
-def upsert_ratings(current: DataFrame, batch: DataFrame, movie_ids: DataFrame | None = None) -> DataFrame:
+def upsert_ratings(
+    current: DataFrame, batch: DataFrame, movie_ids: DataFrame | None = None, buckets: int | None = None
+) -> DataFrame:
     """One row per (user_id, movie_id) found on either side.
 
     A stored pair is represented by its row with the largest ``rating_id``; when
@@ -78,6 +81,9 @@ def upsert_ratings(current: DataFrame, batch: DataFrame, movie_ids: DataFrame |
     stored key. Applying the same batch twice changes nothing. With ``movie_ids``,
     ratings of other movies are dropped, after the batch has shrunk to one row per
     pair: a join on ``movie_id`` before that would leave a hot movie's rows in one task.
+
+    If ``current`` is stored in buckets by pair, its rows are not shuffled and stay in their
+    buckets; with ``buckets``, their number, new pairs are put in the same order.
     """
     stored = dedupe_ratings(current)
     incoming = last_per_key(batch, ["user_id", "movie_id"], ["rating", "timestamp"])
@@ -99,6 +105,8 @@ def upsert_ratings(current: DataFrame, batch: DataFrame, movie_ids: DataFrame |
     new_pairs = ids_by_source_line(
         merged.filter(F.col("rating_id").isNull()).drop("rating_id"), start, "rating_id", lines=batch
     )
+    if buckets:
+        new_pairs = new_pairs.repartition(buckets, *RATING_PAIR)
     return existing.unionByName(new_pairs.select(*RATING_COLUMNS))
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.sources import files
+from cinelake.sources.buckets import read_stored, write_bucketed
 
 MANIFESTS = "_manifests"
 
@@ -63,7 +64,7 @@ class Warehouse:
         paths = self.table_paths()
         if name not in paths:
             raise KeyError(f"table {name} is not published in {self.root}")
-        return self.spark.read.parquet(paths[name])
+        return read_stored(self.spark, paths[name])
 
     def create_views(self, prefix: str = "") -> list[str]:
         """Make every published table a temporary view that SQL can name; returns the names.
@@ -72,7 +73,7 @@ class Warehouse:
         """
         paths = self.table_paths()
         for name, path in paths.items():
-            self.spark.read.parquet(path).createOrReplaceTempView(prefix + name)
+            read_stored(self.spark, path).createOrReplaceTempView(prefix + name)
         return [prefix + name for name in paths]
 
     def published_run(self, run_id: str) -> bool:
@@ -113,12 +114,25 @@ class Warehouse:
                 return f"{base}/{name}"
         return None
 
-    def write_step(self, run_id: str, step: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the output of ``step`` unless a finished attempt exists; return its folder."""
+    def write_step(
+        self,
+        run_id: str,
+        step: str,
+        df: DataFrame,
+        partition_by: list[str] | None = None,
+        buckets: tuple[list[str], int] | None = None,
+    ) -> str:
+        """Write ``df`` as the output of ``step`` unless a finished attempt exists; return its folder.
+
+        ``buckets`` are the columns and the number of buckets to store the rows in.
+        """
         done = self.finished_step(run_id, step)
         if done:
             return done
         path = f"{self.run_dir(run_id)}/{step}/attempt-{uuid.uuid4().hex[:12]}"
+        if buckets:
+            write_bucketed(df, path, *buckets)
+            return path
         writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
