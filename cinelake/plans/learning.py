@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators.aggregates import top_k_per_group
+from cinelake.operators.best_partners import similar_movies
 from cinelake.operators.ids import dense_ids
 from cinelake.operators.loads import dedupe_ratings
 from cinelake.plans.common import table
-from cinelake.session import checkpoint_dir
+from cinelake.session import checkpoint_dir, scratch_path
+
+#: Blocks of movies to compare, also if they have few ratings, so that several tasks share the work.
+FEWEST_BLOCKS = 4
 
 
 def _rated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,49 +77,23 @@ def rater_movie_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def movie_similarity_pairs(
-    spark: SparkSession, tables_dir: str, min_common: int = 5, k: int = 10, block_size: int = 512
+    spark: SparkSession, tables_dir: str, min_common: int = 5, k: int = 10, block_size: int = 2_000_000
 ) -> DataFrame:
     """Per movie, the ``k`` most similar movies by cosine similarity of rater vectors.
 
-    Dot products come from the pairs of movies each user rated. A user's
-    movies are hashed into ``ceil(n / block_size)`` blocks and the pairs of every
-    block pair form their own join key, so a rater of many movies is spread over
-    many tasks of bounded size instead of one. Contributions are summed per
-    movie pair with partial aggregation.
+    Movies are dealt to blocks of about ``block_size`` ratings, and one task compares two blocks.
+    So the ratings are shuffled once for each block, but never the products of all pairs.
     """
-    pairs = _rated_pairs(spark, tables_dir).select("user_id", "movie_id", F.col("rating").cast("double").alias("r"))
-    norms = pairs.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("r") * F.col("r"))).alias("norm"))
-    per_user = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    blocked = pairs.join(per_user, "user_id").withColumn(
-        "_blocks", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_size))).cast("int")
-    ).withColumn("_block", F.pmod(F.xxhash64("movie_id"), F.col("_blocks")).cast("int"))
-    others = F.sequence(F.lit(0), F.col("_blocks") - 1)
-    left = blocked.select(
-        "user_id", F.col("movie_id").alias("a"), F.col("r").alias("ra"),
-        F.col("_block").alias("bi"), F.explode(others).alias("bj"),
-    )
-    right = blocked.select(
-        "user_id", F.col("movie_id").alias("b"), F.col("r").alias("rb"),
-        F.explode(others).alias("bi"), F.col("_block").alias("bj"),
-    )
-    products = (
-        left.join(right, ["user_id", "bi", "bj"])
-        .filter(F.col("a") < F.col("b"))
-        .groupBy("a", "b")
-        .agg(F.sum(F.col("ra") * F.col("rb")).alias("dot"), F.count(F.lit(1)).alias("n_common"))
-        .filter(F.col("n_common") >= min_common)
-    )
-    scored = (
-        products.join(norms.select(F.col("movie_id").alias("a"), F.col("norm").alias("na")), "a")
-        .join(norms.select(F.col("movie_id").alias("b"), F.col("norm").alias("nb")), "b")
-        # Undefined for a movie that was only ever rated 0.
-        .withColumn("similarity", F.try_divide(F.col("dot"), F.col("na") * F.col("nb")))
-        .filter(F.col("similarity").isNotNull())
-    )
-    both_ways = scored.select(F.col("a").alias("movie_id"), F.col("b").alias("neighbor_id"), "similarity", "n_common").unionByName(
-        scored.select(F.col("b").alias("movie_id"), F.col("a").alias("neighbor_id"), "similarity", "n_common")
-    )
-    ranked = top_k_per_group(both_ways, ["movie_id"], [F.desc("similarity"), F.asc("neighbor_id")], k)
+    pairs = _rated_pairs(spark, tables_dir).select("user_id", "movie_id", "rating")
+    # The others have no neighbors: all their raters together are too few.
+    enough = pairs.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_common)
+    path = scratch_path(spark, "rated-pairs")
+    pairs.join(enough.select("movie_id"), "movie_id", "left_semi").write.parquet(path)
+    kept = spark.read.schema(pairs.schema).parquet(path)
+    n_ratings, n_movies = kept.agg(F.count(F.lit(1)), F.countDistinct("movie_id")).first()
+    blocks = max(FEWEST_BLOCKS, min(n_movies, -(-n_ratings // block_size)))
+    found = similar_movies(kept, min_common, k, blocks)
+    ranked = top_k_per_group(found, ["movie_id"], [F.desc("similarity"), F.asc("neighbor_id")], k)
     return ranked.select("movie_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "similarity", "n_common")
 
 

@@ -145,3 +145,8 @@ def test_rating_models_take_64_bit_ids(spark, tmp_path):
     recommended = M.recommend_movies_for_users(spark, str(tmp_path), k=2).collect()
     assert recommended and all(row.user_id >= big and row.movie_id >= big for row in recommended)
     assert all(row.user_id >= big for row in M.predict_ratings(spark, str(tmp_path)).collect())
+
+
+def test_similarity_never_shuffles_the_products_of_all_pairs(spark, sf001):
+    plan = M.movie_similarity_pairs(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "CoGroup" in plan
