@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators.aggregates import top_k_per_group
-from cinelake.operators.best_partners import similar_movies
+from cinelake.operators.best_partners import best_unrated_movies, similar_movies
 from cinelake.operators.ids import dense_ids
 from cinelake.operators.loads import dedupe_ratings
 from cinelake.plans.common import table
@@ -16,6 +14,8 @@ from cinelake.session import checkpoint_dir, scratch_path
 
 #: Blocks of movies to compare, also if they have few ratings, so that several tasks share the work.
 FEWEST_BLOCKS = 4
+#: Raters and movies whose factors meet in one task.
+RATERS_AT_ONCE, MOVIES_AT_ONCE = 20_000, 1_000_000
 
 
 def _rated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,10 +227,8 @@ def predict_ratings(spark: SparkSession, tables_dir: str, rank: int = 8, seed: i
 def recommend_movies_for_users(spark: SparkSession, tables_dir: str, k: int = 10, rank: int = 8, seed: int = 7) -> DataFrame:
     """For each rater, the ``k`` stored movies they have not rated with the best predicted rating.
 
-    Predictions are the mean rating plus ALS factors. Each user's candidate list
-    from the factor model is widened by the number of movies the user already
-    rated, rounded up to a power of two, so removing rated movies always leaves
-    the true top ``k``.
+    Predictions are the mean rating plus ALS factors. Every rater's factors meet those of all
+    stored movies, in blocks, and each task returns only the best movies that the rater has not rated.
     """
     from pyspark.ml.recommendation import ALS
 
@@ -249,16 +247,11 @@ def recommend_movies_for_users(spark: SparkSession, tables_dir: str, k: int = 10
         numUserBlocks=blocks, numItemBlocks=blocks,
     )
     model = als.fit(centered)
-    digits = F.length(F.bin(F.count(F.lit(1))))  # a number of n binary digits is below 2 ** n
-    raters = pairs.groupBy("user_id").agg(digits.alias("digits")).join(users, "user_id").select("user", "digits").checkpoint()
-    sizes = [row["digits"] for row in raters.select("digits").distinct().orderBy("digits").collect()]
-    lists = [model.recommendForUserSubset(raters.where(F.col("digits") == n), k + 2**n) for n in sizes]
-    wide = reduce(DataFrame.unionByName, lists)
-    named = wide.join(users, "user").select("user_id", F.explode("recommendations").alias("rec"))
-    candidates = named.select("user_id", F.col("rec.item").alias("item"), (F.lit(mu) + F.col("rec.rating")).alias("score"))
-    candidates = candidates.join(items, "item").drop("item")
-    unrated = candidates.join(pairs.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti").join(
-        table(spark, tables_dir, "movie_store").select("movie_id"), "movie_id", "left_semi"
-    )
+    raters = model.userFactors.join(users, F.col("id") == F.col("user")).select("user_id", "features")
+    stored = table(spark, tables_dir, "movie_store").select("movie_id")
+    movies = model.itemFactors.join(items, F.col("id") == F.col("item")).join(stored, "movie_id", "left_semi").select("movie_id", "features")
+    counts = [-(-side.count() // size) for side, size in ((users, RATERS_AT_ONCE), (items, MOVIES_AT_ONCE))]
+    best = best_unrated_movies(raters, movies, pairs, k, *(max(1, n) for n in counts))
+    unrated = best.withColumn("score", F.lit(mu) + F.col("score"))
     ranked = top_k_per_group(unrated, ["user_id"], [F.desc("score"), F.asc("movie_id")], k)
     return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "movie_id", F.col("score").cast("double"))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from cinelake.operators.best_partners import best_cells
 from cinelake.plans import approximate as P
 from cinelake.plans import learning as M
 from cinelake.plans.common import VALID_RATINGS_SQL
@@ -150,3 +152,27 @@ def test_rating_models_take_64_bit_ids(spark, tmp_path):
 def test_similarity_never_shuffles_the_products_of_all_pairs(spark, sf001):
     plan = M.movie_similarity_pairs(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and "CoGroup" in plan
+
+
+def test_recommendations_pass_over_movies_that_are_not_stored(spark, tmp_path):
+    # Made-up ratings of 60 movies, of which three are stored.
+    rows = [(20 * u + n, u, (7 * u + 3 * n) % 60, float(1 + (u + n) % 5), n) for u in range(20) for n in range(20)]
+    ratings = spark.createDataFrame(rows, "rating_id long, user_id long, movie_id long, rating float, timestamp long")
+    ratings.write.parquet(str(tmp_path / "rating_store.parquet"))
+    spark.range(0, 3).selectExpr(
+        "id as movie_id", "'T' as title", "'' as genres", "'' as director", "'' as plot", "'' as box_office", "2000 as year"
+    ).write.parquet(str(tmp_path / "movie_store.parquet"))
+    given = {(r.user_id, r.movie_id) for r in M.recommend_movies_for_users(spark, str(tmp_path), k=3).collect()}
+    rated = {(user, movie) for _, user, movie, _, _ in rows}
+    assert given == {(user, movie) for user in range(20) for movie in range(3)} - rated
+
+
+def test_best_cells_hold_the_largest_scores_of_each_row():
+    scores = np.round(np.random.default_rng(1).random((7, 1000)), 2).astype("float32")
+    scores[:, ::3] = -np.inf
+    rows, columns = best_cells(scores, 5)
+    found = set(zip(rows.tolist(), columns.tolist()))
+    for row in range(7):
+        fifth = np.sort(scores[row])[-5]
+        assert {(row, int(column)) for column in np.flatnonzero(scores[row] >= fifth)} <= found
+    assert len(found) < 1000 and all(scores[cell] > -np.inf for cell in found)
