@@ -7,6 +7,7 @@ import os
 import pytest
 
 from cinelake.operators.enrich import classify_answers
+from cinelake.sources.schemas import RATINGS
 from cinelake.sources.warehouse import MANIFESTS, Overtaken, Warehouse
 from cinelake.streaming import jobs
 from cinelake.streaming.batches import BatchLog
@@ -65,3 +66,28 @@ def test_only_whole_valid_json_counts(spark, body, succeeded, cacheable):
     row = spark.createDataFrame([(200, body)], "status int, body string")
     outcome = classify_answers(row).first()["outcome"]
     assert (outcome == "found", outcome != "unreadable") == (succeeded, cacheable)
+
+
+def test_micro_batches_leave_the_stored_ratings_alone(spark, tmp_path):
+    # Made-up drop files: each rates movie 1 anew, and another movie for the first time.
+    for n in range(3):
+        rows = [(7, 1, float(n), 100 + n, f"{n}.csv", 1), (7, 10 + n, 5.0, 100, f"{n}.csv", 2)]
+        drop = spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long, src_file string, src_line long")
+        drop.coalesce(1).write.parquet(str(tmp_path / "landing" / str(n)))
+    stored = spark.createDataFrame([(50, 7, 1, 4.0, 9), (51, 8, 1, 3.0, 9)], RATINGS)
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for batch in rows:
+            reads.add(len(batch))
+            yield batch
+
+    counted = stored.mapInPandas(count, stored.schema)
+    folders = [str(tmp_path / name) for name in ("landing", "out", "checkpoint")]
+    movies = spark.range(100).withColumnRenamed("id", "movie_id")
+    jobs.start_rating_upsert(spark, *folders, counted, movies, files_per_batch=1).awaitTermination()
+    assert reads.value == 2  # once, for the largest key
+    result = {(r.user_id, r.movie_id): (r.rating, r.rating_id) for r in jobs.upserted_ratings(spark, folders[1], stored).collect()}
+    assert result[7, 1] == (2.0, 50) and result[8, 1] == (3.0, 51)
+    new = [result[7, 10 + n][1] for n in range(3)]
+    assert len(result) == 5 and len(set(new)) == 3 and min(new) > 51
