@@ -274,9 +274,15 @@ def _known_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid incoming ratings whose movie is neither stored nor in the incoming catalog."""
-    orphans = drop_known(valid_rating_rows(spark, tables_dir), _known_movies(spark, tables_dir))
-    return orphans.select("src_file", "src_line", "user_id", "movie_id", "rating", "timestamp")
+    """Valid incoming ratings whose movie is neither stored nor in the incoming catalog.
+
+    Unknown movies are found by their ids alone, so that only their ratings are validated, and
+    a movie with very many ratings does not meet the known ones in a single task.
+    """
+    events = table(spark, tables_dir, "rating_events")
+    unknown = drop_known(events.select(F.col("movieId").alias("movie_id")).distinct(), _known_movies(spark, tables_dir))
+    lines = events.join(unknown.withColumnRenamed("movie_id", "movieId"), "movieId", "left_semi")
+    return validate.validate_ratings(lines).valid.select("src_file", "src_line", "user_id", "movie_id", "rating", "timestamp")
 
 
 ORPHAN_RATINGS_SQL = f"""

@@ -44,6 +44,15 @@ def test_every_line_is_accepted_or_rejected_once(spark, odd):
     assert valid.intersect(rejected).count() == 0
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_ratings_of_unknown_movies_are_validated(spark, odd):
+    above, _, below = _plan(I.orphan_ratings(spark, odd)).partition("Exchange hashpartitioning(src_file")
+    assert "LeftSemi" in below and "Join" not in above
+
+
 def test_missing_source_column_fails(spark, tmp_path, odd):
     from cinelake.sources.tables import SchemaMismatch
 
