@@ -126,6 +126,12 @@ def rejected_ratings(checked: DataFrame) -> DataFrame:
 
 
 def validate_ratings(drop: DataFrame) -> Validated:
-    """Reject rows without user, movie or time; no range check on the values."""
-    checked = check_ratings(drop)
-    return Validated(accepted_ratings(checked), rejected_ratings(checked))
+    """Reject rows without user, movie or time; no range check on the values.
+
+    Lines are checked and dealt out by their place before copies are dropped. A task then holds
+    its share of either result, not of all that it has read.
+    """
+    checked = drop.withColumn("reason", first_failed_rule(rating_rules()))
+    tasks = int(drop.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    valid, rejected = (rows.repartition(tasks, *SOURCE_KEY) for rows in (accepted_ratings(checked), rejected_ratings(checked)))
+    return Validated(distinct_lines(valid), distinct_lines(rejected))

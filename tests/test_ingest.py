@@ -48,6 +48,15 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_copies_are_dropped_where_their_lines_meet(spark, odd):
+    from cinelake.operators.validate import validate_ratings
+
+    checked = validate_ratings(spark.read.parquet(f"{odd}/rating_events.parquet"))
+    for rows in (checked.valid, checked.rejected):
+        above, _, below = _plan(rows).rpartition("Exchange hashpartitioning(src_file")
+        assert "Aggregate" in above and "Aggregate" not in below
+
+
 def test_only_ratings_of_unknown_movies_are_validated(spark, odd):
     above, _, below = _plan(I.orphan_ratings(spark, odd)).partition("Exchange hashpartitioning(src_file")
     assert "LeftSemi" in below and "Join" not in above
