@@ -110,3 +110,15 @@ def test_incremental_load_is_idempotent_and_resumable(spark, tmp_path, sf001):
     rerun = incremental_load(spark, sf001, root, run_id="r2")
     for name in ("movies", "ratings", "genres", "movie_genres"):
         assert rerun.table(name).exceptAll(uninterrupted.table(name)).count() == 0, name
+
+
+def test_new_pairs_are_numbered_by_lines_of_a_cheaper_plan(spark):
+    from cinelake.operators.loads import upsert_ratings
+    from cinelake.sources.schemas import RATINGS
+
+    columns = "user_id long, movie_id long, rating float, timestamp long, src_file string, src_line long"
+    batch = spark.createDataFrame([(1, 5, 3.0, 0, "a", 4), (1, 5, 4.0, 1, "b", 2), (2, 5, 1.0, 0, "b", 3)], columns)
+    stored = spark.createDataFrame([(7, 9, 9, 2.0, 0)], RATINGS)
+    alone = sorted(tuple(row) for row in upsert_ratings(stored, batch).collect())
+    assert alone == sorted(tuple(row) for row in upsert_ratings(stored, batch, lines=batch.unionByName(batch)).collect())
+    assert [row[1:4] for row in alone] == [(9, 9, 2.0), (1, 5, 4.0), (2, 5, 1.0)]
