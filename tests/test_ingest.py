@@ -48,17 +48,25 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_copies_are_dropped_where_their_lines_meet(spark, odd):
+def test_copies_are_dropped_where_their_lines_meet(spark):
     from cinelake.operators.validate import validate_ratings
+    from cinelake.sources.schemas import TABLES
 
-    checked = validate_ratings(spark.read.parquet(f"{odd}/rating_events.parquet"))
+    checked = validate_ratings(spark.createDataFrame([(1, 5, 3.0, 0, "r", 2)] * 2, TABLES["rating_events"]))
     for rows in (checked.valid, checked.rejected):
         above, _, below = _plan(rows).rpartition("Exchange hashpartitioning(src_file")
         assert "Aggregate" in above and "Aggregate" not in below
 
 
-def test_only_ratings_of_unknown_movies_are_validated(spark, odd):
-    above, _, below = _plan(I.orphan_ratings(spark, odd)).partition("Exchange hashpartitioning(src_file")
+def test_only_ratings_of_unknown_movies_are_validated(spark, tmp_path):
+    from cinelake.sources.schemas import TABLES
+
+    tables = {"rating_events": [(1, 5, 3.0, 0, "r", 2), (1, 6, 3.0, 0, "r", 3)], "movie_catalog": [(5, "T", "G", "m", 2)], "movie_store": []}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, TABLES[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    orphans = I.orphan_ratings(spark, str(tmp_path))
+    assert [tuple(row) for row in orphans.collect()] == [("r", 3, 1, 6, 3.0, 0)]
+    above, _, below = _plan(I.orphan_ratings(spark, str(tmp_path))).partition("Exchange hashpartitioning(src_file")
     assert "LeftSemi" in below and "Join" not in above
 
 
