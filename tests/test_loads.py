@@ -122,3 +122,38 @@ def test_new_pairs_are_numbered_by_lines_of_a_cheaper_plan(spark):
     alone = sorted(tuple(row) for row in upsert_ratings(stored, batch).collect())
     assert alone == sorted(tuple(row) for row in upsert_ratings(stored, batch, lines=batch.unionByName(batch)).collect())
     assert [row[1:4] for row in alone] == [(9, 9, 2.0), (1, 5, 4.0), (2, 5, 1.0)]
+
+
+class WaitingService:
+    """Made-up service that answers once a file or folder exists, and gives up after half a minute."""
+
+    def __init__(self, awaited):
+        self.awaited = awaited
+
+    def fetch(self, key, timeout):
+        import glob
+        import time
+
+        until = time.monotonic() + 30
+        while not glob.glob(self.awaited):
+            if time.monotonic() > until:
+                return None
+            time.sleep(0.1)
+        return 200, '{"Response":"True","Director":"D"}'
+
+
+@pytest.mark.parametrize("mode", ["append", "upsert"])
+def test_ratings_are_loaded_while_the_service_answers(spark, tmp_path, mode):
+    from cinelake.plans.pipeline import LoadOptions, run_load
+    from cinelake.sources.schemas import MOVIE_DROP, RATING_DROP
+    from cinelake.sources.warehouse import Warehouse
+
+    drops = {
+        "movie_catalog": spark.createDataFrame([(1, "One (2000)", "Drama", "m", 2), (None, "Two", None, "m", 3)], MOVIE_DROP),
+        "rating_events": spark.createDataFrame([(7, 1, 4.0, 9, "r", 2), (7, 2, 3.0, 9, "r", 3), (7, None, 3.0, 9, "r", 4)], RATING_DROP),
+    }
+    options = LoadOptions(mode, service=WaitingService(f"{tmp_path}/ratings"))
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    run_load(spark, "unused", warehouse, "run", options, lambda step: (tmp_path / step).touch(), drops)
+    assert [row["director"] for row in warehouse.table("movies").collect()] == ["D"]
+    assert [(row["user_id"], row["movie_id"], row["rating"]) for row in warehouse.table("ratings").collect()] == [(7, 1, 4.0)]
