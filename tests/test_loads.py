@@ -157,3 +157,19 @@ def test_ratings_are_loaded_while_the_service_answers(spark, tmp_path, mode):
     run_load(spark, "unused", warehouse, "run", options, lambda step: (tmp_path / step).touch(), drops)
     assert [row["director"] for row in warehouse.table("movies").collect()] == ["D"]
     assert [(row["user_id"], row["movie_id"], row["rating"]) for row in warehouse.table("ratings").collect()] == [(7, 1, 4.0)]
+
+
+def test_an_upsert_shuffles_each_table_once(spark):
+    from cinelake.operators.loads import upsert_ratings
+
+    columns = "rating_id long, user_id long, movie_id long, rating float, timestamp long"
+    stored = spark.createDataFrame([(1, 1, 1, 3.0, 5), (2, None, 1, 2.0, 5)], columns)
+    lines = [(1, 1, 4.0, 6, "f", 1), (1, 1, None, 7, "f", 2), (2, 1, 1.0, 8, "f", 4), (1, 1, 4.0, 6, "f", 1)]
+    batch = spark.createDataFrame(lines, "user_id long, movie_id long, rating float, timestamp long, src_file string, src_line long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        merged = upsert_ratings(stored, batch)
+        assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(user_id") == 2
+        assert sorted(map(tuple, merged.collect())) == [(1, 1, 1, None, 7), (2, None, 1, 2.0, 5), (6, 2, 1, 1.0, 8)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
