@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators import loads
+from cinelake.operators import loads, validate
 from cinelake.operators.compare import compare_states
+from cinelake.operators.ids import with_input_position
 from cinelake.operators.latest_event import with_latest_event
 from cinelake.plans.common import VALID_RATINGS_SQL, table, valid_rating_rows
 from cinelake.plans.loads import UPSERT_RATINGS_SQL, upsert_ratings
@@ -66,26 +67,31 @@ def without_file(loaded: DataFrame, stored: DataFrame, batch: DataFrame, file: s
     """The ratings that ``loaded`` would hold if ``file`` had never been in the ``batch`` put into ``stored``.
 
     A pair of user and movie in the file goes back to its last rating in other files, else to
-    the stored one, and goes if there is neither. Keys stay as the load gave them. Only rows of
-    those pairs are shuffled if they are few.
+    the stored one, and goes if there is neither. Keys stay as the load gave them. Each of the
+    three tables is shuffled once, by pair.
     """
-    pairs = batch.where(F.col("src_file") == file).select(*PAIR).distinct()
-    others = loads.last_per_key(batch.where(F.col("src_file") != file).join(pairs, PAIR, "left_semi"), PAIR, ["rating", "timestamp"])
-    earlier = loads.dedupe_ratings(stored.join(pairs, PAIR, "left_semi"))
-    back = [
-        side.select(*PAIR, F.struct("rating", "timestamp").alias(name)) for side, name in ((others, "other"), (earlier, "earlier"))
-    ]
-    restored = loaded.join(pairs, PAIR, "left_semi").select("rating_id", *PAIR).join(back[0], PAIR, "left").join(back[1], PAIR, "left")
-    value = F.coalesce("other", "earlier")
-    restored = restored.where(value.isNotNull()).select("rating_id", *PAIR, value["rating"].alias("rating"), value["timestamp"].alias("timestamp"))
-    return loaded.join(pairs, PAIR, "left_anti").select(*loads.RATING_COLUMNS).unionByName(restored)
+    place = F.when(F.col("src_file") != file, F.col("position"))
+    dealt = with_input_position(batch, "position").select(*PAIR, place.alias("place"), "rating", "timestamp").repartition(*PAIR)
+    values = [F.max_by(name, "place").alias(f"other_{name}") for name in ("rating", "timestamp")]
+    in_file = F.bool_or(F.col("place").isNull()).alias("in_file")
+    touched = dealt.groupBy(*PAIR).agg(in_file, F.max("place").alias("place"), *values).where("in_file")
+    earlier = loads.dedupe_ratings(stored).withColumnsRenamed({name: f"earlier_{name}" for name in ("rating_id", "rating", "timestamp")})
+    found = loaded.join(touched, PAIR, "left").join(earlier, PAIR, "left")
+
+    def value(name: str) -> Column:
+        restored = F.when(F.col("place").isNotNull(), F.col(f"other_{name}")).otherwise(F.col(f"earlier_{name}"))
+        return F.when(F.col("in_file"), restored).otherwise(F.col(name)).alias(name)
+
+    kept = F.col("in_file").isNull() | F.col("place").isNotNull() | F.col("earlier_rating_id").isNotNull()
+    return found.where(kept).select("rating_id", *PAIR, value("rating"), value("timestamp"))
 
 
 def withdraw_rating_file(spark: SparkSession, tables_dir: str, file: str | None = None) -> DataFrame:
     """The ratings table after a load of all drop files and the withdrawal of one, by default the last."""
-    loaded, batch = upsert_ratings(spark, tables_dir), valid_rating_rows(spark, tables_dir)
+    loaded, drop = upsert_ratings(spark, tables_dir), table(spark, tables_dir, "rating_events")
+    batch = validate.accepted_ratings(validate.check_delivered_ratings(drop))
     if file is None:
-        file = table(spark, tables_dir, "rating_events").agg(F.max("src_file")).first()[0]
+        file = drop.agg(F.max("src_file")).first()[0]
     path = scratch_path(spark, "ratings-corrected")
     without_file(loaded, table(spark, tables_dir, "rating_store"), batch, file or "").write.parquet(path)
     return spark.read.parquet(path)

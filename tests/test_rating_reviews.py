@@ -39,6 +39,21 @@ def test_withdrawn_file_leaves_no_trace(spark, request, which):
     assert kept.join(out, ["rating_id", *R.PAIR], "left_anti").isEmpty()
 
 
+def test_withdrawal_shuffles_each_table_once(spark):
+    columns = "rating_id long, user_id long, movie_id long, rating float, timestamp long"
+    stored = spark.createDataFrame([(1, 1, 1, 3.0, 5), (2, None, 1, 2.0, 5)], columns)
+    lines = [(1, 1, 4.0, 6, "b", 1), (2, 1, 1.0, 8, "a", 1), (2, 1, 5.0, 9, "b", 2), (3, 1, 5.0, 9, "b", 3), (3, 1, 5.0, 9, "b", 3)]
+    batch = spark.createDataFrame(lines, "user_id long, movie_id long, rating float, timestamp long, src_file string, src_line long")
+    loaded = spark.createDataFrame([(1, 1, 1, 4.0, 6), (2, None, 1, 2.0, 5), (3, 2, 1, 5.0, 9), (4, 3, 1, 5.0, 9)], columns)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        left = R.without_file(loaded, stored, batch, "b")
+        assert left._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(user_id") == 3
+        assert sorted(map(tuple, left.collect())) == [(1, 1, 1, 3.0, 5), (2, None, 1, 2.0, 5), (3, 2, 1, 1.0, 8)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_latest_event_equals_brute_force(spark):
     rng = random.Random(5)
     events = {(rng.choice("abc"), rng.randrange(-50, 400)): i for i in range(60)}
