@@ -13,9 +13,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinelake.operators import loads
+from cinelake.operators import loads, validate
 from cinelake.operators.aggregates import rating_totals, safe_mean, top_k_per_group
-from cinelake.plans.common import VALID_RATINGS_SQL, table, valid_rating_rows
+from cinelake.operators.ids import with_input_position
+from cinelake.plans.common import VALID_RATINGS_SQL, table
 from cinelake.session import scratch_path
 from cinelake.sources.warehouse import Warehouse
 
@@ -121,8 +122,11 @@ def track_answers(spark: SparkSession, tables_dir: str, warehouse: Warehouse, lo
             current = built("deduplicated", loads.dedupe_ratings(table(spark, tables_dir, "rating_store")))
             totals, answers = rating_totals(current, ["movie_id"]), spark.createDataFrame([], ANSWERS)
 
-        rows = valid_rating_rows(spark, tables_dir).withColumn("name", name).join(F.broadcast(numbers), "name")
-        last = loads.last_per_key(rows, [*PAIR, "load"], ["rating", "timestamp"])
+        # Copies of a line cannot change which one is the last, so they need not be dropped.
+        lines = validate.accepted_ratings(validate.check_delivered_ratings(table(spark, tables_dir, "rating_events")))
+        files = lines.select("src_file").distinct().withColumn("name", name).join(numbers, "name").select("src_file", "load")
+        rows = with_input_position(lines.join(F.broadcast(files), "src_file"), "position")
+        last = loads.last_by_position(rows, [*PAIR, "load"])
         versions = built("versions", loads.admit_ratings(last, loads.known_movie_ids(movies)))
         changes = built("changes", changes_by_load(current, versions))
 
@@ -130,8 +134,9 @@ def track_answers(spark: SparkSession, tables_dir: str, warehouse: Warehouse, lo
         found = answers_after_loads(everything, movies, pairs, len(part)).join(F.broadcast(numbers), "load")
         built("answers", answers.unionByName(found.drop("load").withColumnRenamed("name", "load")))
         built("rating_totals", everything.groupBy("movie_id").agg(*(F.sum(x).alias(x) for x in TOTALS)))
-        newest = loads.last_per_key(versions, PAIR, ["rating", "timestamp", *loads.INPUT_ORDER], ["load"])
-        built("ratings", loads.upsert_ratings(current, newest))
+        # By load and not by position, as files are not always in the order of their folders.
+        newest = versions.groupBy(*PAIR).agg(*(F.max_by(x, "load").alias(x) for x in ("position", "rating", "timestamp")))
+        built("ratings", loads.merge_ratings(current, newest))
         base = warehouse.publish(run_id, {x: paths[x] for x in ("ratings", "rating_totals", "answers")}, base)
 
 

@@ -37,6 +37,27 @@ def test_new_loads_go_on_from_the_last_finished_one(spark, tmp_path, sf001):
     assert_same(got, [row for row in expected if row[0] <= names[9]])
 
 
+def test_later_load_wins_over_a_file_that_sorts_later(spark, tmp_path, sf001):
+    tables, root = f"{tmp_path}/tables", f"{tmp_path}/warehouse"
+    shutil.copytree(sf001, tables, ignore=shutil.ignore_patterns("rating_events*", "[!mrg]*"))
+    movie = spark.read.parquet(f"{sf001}/movie_store.parquet").first()["movie_id"]
+    # Made-up lines, one delivered twice. "a/x" sorts after "a-b/x", but the folder "a" comes before "a-b".
+    lines = [(-5, movie, 1.0, 10, "a/x", 1), (-5, movie, 4.0, 5, "a-b/x", 1), (-5, movie, 4.0, 5, "a-b/x", 1), (-6, movie, 2.0, 1, "a/x", 2)]
+    events = spark.read.parquet(f"{sf001}/rating_events.parquet").schema
+    spark.createDataFrame(lines, "userId long, movieId long, rating double, timestamp long, src_file string, src_line long").select(
+        *(F.col(field.name).cast(field.dataType) for field in events)
+    ).write.parquet(f"{tables}/rating_events.parquet")
+    H.track_answers(spark, tables, H.Warehouse(spark, root))
+    found = H.Warehouse(spark, root).table("ratings").where("user_id < 0")
+    assert {(r["user_id"], r["rating"]) for r in found.collect()} == {(-5, 4.0), (-6, 2.0)} and found.count() == 2
+
+
+def test_loads_shuffle_no_copies_of_the_drops(spark, tmp_path, sf001, monkeypatch):
+    """Whole lines with their file names never meet to drop copies, which cost more than the answers."""
+    monkeypatch.setattr(H.validate, "distinct_lines", None)
+    H.track_answers(spark, sf001, H.Warehouse(spark, f"{tmp_path}/warehouse"))
+
+
 def test_ages_are_within_one_percent(spark, sf01):
     con = duck(sf01)
     con.execute("""CREATE VIEW ages AS SELECT year, "timestamp" - MIN("timestamp") OVER (PARTITION BY movie_id) AS age
