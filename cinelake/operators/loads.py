@@ -3,7 +3,8 @@ and a batch and returns the next state, which the caller writes to a new folder.
 
 "Last row wins" picks are maxima by the input position ``(src_file, src_line)``;
 they combine partially on the map side, so a key that holds a third of all rows
-still shuffles only one row per task.
+still shuffles only one row per task. Upserted ratings are the exception: their pairs
+of user and movie hardly repeat, so rows are dealt out by pair first.
 """
 
 from __future__ import annotations
